@@ -11,11 +11,14 @@ DataFrame; writing it is up to the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS, Dataset
-from paddock.plans import audits, careers, gold, racecraft, silver, standings
+from paddock.plans import audits, careers, gold, merge, racecraft, silver, standings
+from paddock.session import new_run_id, warehouse_dir
 from paddock.sources.lookup import nationality_region
 from paddock.sources.snapshot import bronze_from_snapshot, read_snapshot
+from paddock.sources.store import TableStore
 
 
 # ---- layers built from the snapshot ----
@@ -284,3 +287,57 @@ def fact_dimension_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def races_without_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.races_without_results(silver_table(spark, tables_dir, RACES),
                                         fact(spark, tables_dir))
+
+
+# ---- stored-table jobs: merges, partitioned writes, incremental refresh ----
+
+def job_store(spark: SparkSession, label: str) -> TableStore:
+    """A fresh table store for one job run, under the session's warehouse folder."""
+    run = new_run_id()
+    return TableStore(spark, f"{warehouse_dir(spark)}/paddock-jobs/{label}-{run}",
+                      prefix=f"pj_{run}")
+
+
+def median_arrival(rows: DataFrame) -> int:
+    """Approximate median of ``landed_at`` in epoch microseconds (one scalar)."""
+    return rows.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5, 10000)).first()[0]
+
+
+def _arrived_by(cutoff: int):
+    return F.unix_micros("landed_at") <= F.lit(cutoff)
+
+
+def merge_corrected_results(spark: SparkSession, tables_dir: str,
+                            cutoff: int | None = None) -> DataFrame:
+    """Latest delivered version of every result entry, loaded in two steps: the
+    deliveries up to ``cutoff`` (epoch microseconds; default the median arrival),
+    then the rest merged in. The result is the same for any cutoff."""
+    rows = bronze_from_snapshot(spark, tables_dir, RESULTS, keep_arrival=True)
+    versions = merge.entry_versions(rows)
+    cut = median_arrival(rows) if cutoff is None else cutoff
+    store = job_store(spark, "merge")
+    merge.load_latest(store, versions.filter(_arrived_by(cut)))
+    merge.merge_latest(store, versions.filter(~_arrived_by(cut)))
+    return merge.read_latest(store)
+
+
+def partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the gold fact partitioned by season and report rows per partition."""
+    store = job_store(spark, "partitioned")
+    store.overwrite(fact(spark, tables_dir), "gold", "results_sprints", partition_by="season")
+    return merge.rows_per_season_partition(store)
+
+
+def incremental_season_refresh(spark: SparkSession, tables_dir: str,
+                               cutoff: int | None = None) -> DataFrame:
+    """Store the fact from deliveries up to ``cutoff``, then rebuild only the
+    seasons that later deliveries touch; return the whole stored fact."""
+    results = bronze_from_snapshot(spark, tables_dir, RESULTS, keep_arrival=True)
+    sprints = bronze_from_snapshot(spark, tables_dir, SPRINTS, keep_arrival=True)
+    cut = median_arrival(results) if cutoff is None else cutoff
+    store = job_store(spark, "incremental")
+    old_r, old_s = results.filter(_arrived_by(cut)), sprints.filter(_arrived_by(cut))
+    merge.store_fact(store, old_r.drop("landed_at"), old_s.drop("landed_at"))
+    merge.refresh_seasons(store, results.drop("landed_at"), sprints.drop("landed_at"),
+                          results.filter(~_arrived_by(cut)), sprints.filter(~_arrived_by(cut)))
+    return merge.read_fact(store)

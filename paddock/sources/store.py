@@ -14,6 +14,7 @@ that were never finished.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,6 +36,8 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("partition_by", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("written_at", T.DoubleType()),
+    T.StructField("partitions", T.StringType()),
+    T.StructField("schema_json", T.StringType()),
 ])
 
 
@@ -46,6 +49,10 @@ class TableVersion:
     fingerprint: str
     partition_by: str
     row_count: int
+    # Partition replacements made after this version was written, in order:
+    # (location of the new rows, the partition values they replace).
+    replaced: list = None
+    schema_json: str = ""
 
 
 class TableStore:
@@ -88,9 +95,13 @@ class TableStore:
                     raise
                 rows = []
             for r in rows:
-                latest[(r.layer, r.table_name)] = TableVersion(
+                key = (r.layer, r.table_name)
+                if r.partitions is not None and key in latest:
+                    latest[key].replaced.append((r.location, r.partitions.split(",")))
+                    continue
+                latest[key] = TableVersion(
                     r.layer, r.table_name, r.location, r.fingerprint or "",
-                    r.partition_by or "", r.row_count)
+                    r.partition_by or "", r.row_count, [], r.schema_json or "")
             self._journal = latest
         return self._journal
 
@@ -98,11 +109,16 @@ class TableStore:
         """The latest finished version of a table, or None."""
         return self._load_journal().get((layer, name))
 
-    def _record(self, run_id: str, version: TableVersion) -> None:
-        row = (run_id, version.layer, version.table_name, version.location,
-               version.fingerprint, version.partition_by, version.row_count, time.time())
+    def _append_journal(self, row: tuple) -> None:
         (self.spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1)
          .write.mode("append").json(self.journal_path))
+
+    def _record(self, run_id: str, version: TableVersion) -> None:
+        self._append_journal((run_id, version.layer, version.table_name, version.location,
+                              version.fingerprint, version.partition_by, version.row_count,
+                              time.time(), None, version.schema_json))
+        if version.replaced is None:
+            version.replaced = []
         self._load_journal()[(version.layer, version.table_name)] = version
 
     # -- catalog ---------------------------------------------------------
@@ -112,14 +128,18 @@ class TableStore:
                        f"LOCATION '{self.root}/{version.layer}'")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         parts = f" PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
-        schema = self.spark.read.format(self.fmt).load(version.location).schema
+        schema = T.StructType.fromJson(json.loads(version.schema_json))
         if version.partition_by:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             self.spark.sql(f"CREATE TABLE {name} ({cols}) USING {self.fmt}{parts} "
                            f"LOCATION '{version.location}'")
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            for location, values in version.replaced or []:
+                self._point_partitions(name, version.partition_by, location, values)
         else:
-            self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} LOCATION '{version.location}'")
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING {self.fmt} "
+                           f"LOCATION '{version.location}'")
 
     def table(self, layer: str, name: str) -> DataFrame:
         """Read the current version of a table."""
@@ -144,8 +164,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.save(location)
-        rows = self.spark.read.format(self.fmt).load(location).count()
-        version = TableVersion(layer, name, location, fingerprint, partition_by or "", rows)
+        fields = [f for f in df.schema.fields if f.name != partition_by]
+        fields += [f for f in df.schema.fields if f.name == partition_by]
+        schema_json = json.dumps(T.StructType(fields).jsonValue())
+        rows = self.spark.read.format(self.fmt).schema(T.StructType(fields)).load(location).count()
+        version = TableVersion(layer, name, location, fingerprint, partition_by or "", rows, [],
+                               schema_json)
         self._register(version)
         self._record(run_id, version)
         return version
@@ -161,21 +185,40 @@ class TableStore:
         """
         qualified = self.qualified(layer, name)
         self.table(layer, name)  # registers the table if needed
+        version = self.current(layer, name)
+        if version is None or version.partition_by != column:
+            raise ValueError(f"{qualified} is not partitioned by {column}")
         location = f"{self.root}/{layer}/{name}/p-{int(time.time() * 1000)}-{new_run_id()}"
         df.write.format(self.fmt).mode("errorifexists").partitionBy(column).save(location)
-        written = {r[0] for r in self.spark.read.format(self.fmt).load(location)
-                   .select(column).distinct().collect()}
-        for value in values:
-            spec = f"PARTITION ({column}={value})"
-            if value in written:
-                self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {spec} "
-                               f"LOCATION '{location}/{column}={value}'")
-                self.spark.sql(f"ALTER TABLE {qualified} {spec} "
-                               f"SET LOCATION '{location}/{column}={value}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {spec}")
+        texts = [str(v) for v in values]
+        self._point_partitions(qualified, column, location, texts)
+        self._append_journal((new_run_id(), layer, name, location, "", column, None,
+                              time.time(), ",".join(texts), None))
+        version.replaced.append((location, texts))
+        return texts
+
+    def _point_partitions(self, qualified: str, column: str, location: str,
+                          values: Sequence[str]) -> None:
+        """Point each partition at its folder under ``location``; a value with no
+        folder there is dropped from the table (its old files stay on storage)."""
+        written = set()
+        try:
+            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                       .load(location).select("path"))
+            pattern = rf"/{column}=([^/]+)/"
+            written = {r[0] for r in listing.select(F.regexp_extract("path", pattern, 1))
+                       .distinct().collect()}
+        except Exception as exc:  # nothing written: every named partition is dropped
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        specs = [f"PARTITION ({column}={value})" for value in values]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {', '.join(specs)}")
+        added = [f"PARTITION ({column}={value}) LOCATION '{location}/{column}={value}'"
+                 for value in values if value in written]
+        if added:
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(added)}")
         self.spark.catalog.refreshTable(qualified)
-        return sorted(written)
 
 
 def row_counts(store: TableStore, tables: Sequence[tuple[str, str]]) -> DataFrame:
