@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS, Dataset
-from paddock.plans import audits, careers, gold, merge, racecraft, silver, standings
+from paddock.plans import approx, audits, careers, gold, merge, models, network, racecraft, silver, standings
 from paddock.session import new_run_id, warehouse_dir
 from paddock.sources.lookup import nationality_region
 from paddock.sources.snapshot import bronze_from_snapshot, read_snapshot
@@ -341,3 +341,37 @@ def incremental_season_refresh(spark: SparkSession, tables_dir: str,
     merge.refresh_seasons(store, results.drop("landed_at"), sprints.drop("landed_at"),
                           results.filter(~_arrived_by(cut)), sprints.filter(~_arrived_by(cut)))
     return merge.read_fact(store)
+
+
+# ---- approximate aggregates, networks and models ----
+
+def approx_distinct_drivers_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_drivers_by_season(fact(spark, tables_dir))
+
+
+def approx_laps_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_laps_quantiles(fact(spark, tables_dir))
+
+
+def approx_heavy_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_constructors(fact(spark, tables_dir))
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.teammate_components(fact(spark, tables_dir))
+
+
+def driver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.driver_pagerank(fact(spark, tables_dir))
+
+
+def podium_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.podium_classifier(fact(spark, tables_dir))
+
+
+def dnf_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.dnf_classifier(fact(spark, tables_dir))
+
+
+def driver_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.driver_clusters(fact(spark, tables_dir))
