@@ -24,9 +24,23 @@ def snapshot_path(tables_dir: str, dataset: Dataset | str) -> str:
     return f"{tables_dir.rstrip('/')}/landing_{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Fan a scan out over the cluster when it yields fewer partitions than cores.
+
+    A file that cannot be split (one Parquet row group, say) is read by one
+    task, and everything up to the next shuffle would run in that task. A
+    round-robin repartition spreads it; scans that already have enough
+    partitions (many files, large splittable ones) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_snapshot(spark: SparkSession, tables_dir: str, dataset: Dataset) -> DataFrame:
-    """The raw snapshot table, all columns as stored."""
-    return spark.read.parquet(snapshot_path(tables_dir, dataset))
+    """The raw snapshot table, all columns as stored, spread over the cluster."""
+    return spread(spark.read.parquet(snapshot_path(tables_dir, dataset)))
 
 
 def bronze_from_snapshot(spark: SparkSession, tables_dir: str, dataset: Dataset,
