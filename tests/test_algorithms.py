@@ -83,7 +83,7 @@ def test_pagerank_matches_power_iteration_with_ties_and_dangling_nodes(spark):
 def test_global_rank_shares_ranks_on_ties_across_ranges(spark):
     values = [5, 3, 5, 1, 3, 3, 9, 0, 5, 7] * 7
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    ranked = {r.id: r.rank for r in global_rank(df, "v", partitions=4).collect()}
+    ranked = {r.id: r.rank for r in global_rank(df, "v", ranges=4).collect()}
     for i, v in enumerate(values):
         assert ranked[i] == 1 + sum(1 for w in values if w > v)
 
@@ -144,3 +144,40 @@ def test_driver_clusters_cover_every_driver_once(spark, medium, medium_fact):
     clusters = jobs.driver_clusters(spark, medium)
     drivers = medium_fact.filter("session_type = 'RACE'").select("driver_id").distinct().count()
     assert clusters.count() == drivers == clusters.select("driver_id").distinct().count()
+
+
+def test_win_streaks_match_a_sequential_scan(spark):
+    from paddock.plans.careers import win_streaks
+    rng = random.Random(11)
+    rows = []
+    for d in range(12):
+        seasons = sorted(rng.sample(range(2000, 2012), rng.randrange(1, 7)))
+        for season in seasons:
+            all_wins = rng.random() < 0.3
+            for rnd in sorted(rng.sample(range(1, 30), rng.randrange(1, 6))):
+                for team in rng.sample(["a", "b"], rng.randrange(1, 3)):
+                    won = True if all_wins else rng.choice([True, True, False, None])
+                    rows.append((f"d{d}", season, rnd, team, won, "RACE"))
+    rows.append(("d99", 2001, 1, "a", False, "RACE"))  # never wins: no row
+    rows.append(("d0", 2001, 1, "z", True, "SPRINTS"))  # sprints do not count
+    df = spark.createDataFrame(rows, "driver_id string, season int, round int, "
+                                     "constructor_id string, is_win boolean, session_type string")
+    expected = {}
+    per_driver = collections.defaultdict(list)
+    for r in sorted(x for x in rows if x[5] == "RACE"):
+        per_driver[r[0]].append(r)
+    for driver, entries in per_driver.items():
+        best, run, start = 0, 0, None
+        for e in entries:
+            if e[4]:
+                run += 1
+                start = (e[1], e[2]) if run == 1 else start
+                if run > best:
+                    best, best_start = run, start
+            else:
+                run = 0
+        if best:
+            expected[driver] = (best, *best_start)
+    got = {r.driver_id: (r.longest_streak, r.start_season, r.start_round)
+           for r in win_streaks(df).collect()}
+    assert got == expected
