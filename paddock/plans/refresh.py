@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from paddock.datasets import ALL, BY_NAME
 from paddock.plans import gold, silver
 from paddock.sources.lookup import nationality_region
-from paddock.sources.readers import ingest, landing_path
-from paddock.sources.store import TableStore, files_fingerprint, fingerprint_of, row_counts
+from paddock.sources.readers import ingest
+from paddock.sources.store import TableStore, fingerprint_of, folder_fingerprints, row_counts
 
 BRONZE = tuple(("bronze", d.name) for d in ALL)
 SILVER = tuple(("silver", d.name) for d in ALL)
@@ -48,10 +48,10 @@ def _inputs(layer: str, name: str) -> tuple[tuple[str, str], ...]:
     return ()
 
 
-def _fingerprint(spark: SparkSession, store: TableStore, landing_root: str,
+def _fingerprint(spark: SparkSession, store: TableStore, landing: dict[str, str],
                  layer: str, name: str) -> str:
     if layer == "bronze":
-        return files_fingerprint(spark, landing_path(landing_root, BY_NAME[name]))
+        return landing[BY_NAME[name].landing_path]
     parts = [layer, name]
     for dep in _inputs(layer, name):
         version = store.current(*dep)
@@ -93,8 +93,10 @@ def refresh(spark: SparkSession, landing_root: str, store: TableStore,
     """
     store.ensure_layers()
     order = [t for t in ALL_TABLES if t in set(tables)]
+    landing = folder_fingerprints(spark, landing_root, [d.landing_path for d in ALL]) \
+        if any(layer == "bronze" for layer, _ in order) else {}
     for layer, name in order:
-        fingerprint = _fingerprint(spark, store, landing_root, layer, name)
+        fingerprint = _fingerprint(spark, store, landing, layer, name)
         current = store.current(layer, name)
         if resume and current is not None and current.fingerprint == fingerprint:
             continue

@@ -19,7 +19,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,14 +160,16 @@ class TableStore:
         """
         run_id = run_id or new_run_id()
         location = f"{self.root}/{layer}/{name}/v-{int(time.time() * 1000)}-{new_run_id()}"
-        writer = df.write.format(self.fmt).mode("errorifexists")
+        counted = Observation()
+        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")) \
+            .write.format(self.fmt).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.save(location)
         fields = [f for f in df.schema.fields if f.name != partition_by]
         fields += [f for f in df.schema.fields if f.name == partition_by]
         schema_json = json.dumps(T.StructType(fields).jsonValue())
-        rows = self.spark.read.format(self.fmt).schema(T.StructType(fields)).load(location).count()
+        rows = counted.get["rows"]
         version = TableVersion(layer, name, location, fingerprint, partition_by or "", rows, [],
                                schema_json)
         self._register(version)
@@ -237,6 +239,23 @@ def fingerprint_of(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()
 
 
+def folder_fingerprints(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, str]:
+    """Fingerprints of the top-level files and folders ``names`` under ``root``
+    from one recursive listing (names, sizes, modification times); one row per
+    name reaches the driver."""
+    from paddock.sources.readers import relative_to
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(root).select("path", "length", "modificationTime"))
+    top = F.regexp_extract(relative_to(F.col("path"), root), r"^([^/]+)", 1)
+    rows = (files.groupBy(top.alias("name"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+                 .alias("h"))
+            .collect())
+    found = {r["name"]: fingerprint_of(r["name"], str(r["n"]), str(r["h"])) for r in rows}
+    return {name: found.get(name, fingerprint_of(name, "missing")) for name in names}
+
+
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """Fingerprint of the files under ``path``: names, sizes and modification times.
 
