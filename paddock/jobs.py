@@ -375,3 +375,17 @@ def dnf_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.driver_clusters(fact(spark, tables_dir))
+
+
+# ---- single operators over the landing tables ----
+
+def session_rows_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze result rows whose four key parts are all present (before de-duplication)."""
+    from paddock.operators.cleaning import require_keys
+    return require_keys(bronze(spark, tables_dir, RESULTS),
+                        ("season", "round", "constructorId", "driverId"))
+
+
+def fact_where(spark: SparkSession, tables_dir: str, predicate: str = "season = 2025") -> DataFrame:
+    """Fact rows matching a SQL predicate string, pushed down like any filter."""
+    return fact(spark, tables_dir).filter(predicate)
