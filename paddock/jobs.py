@@ -150,6 +150,10 @@ def points_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standings.points_running_total(fact(spark, tables_dir))
 
 
+def constructor_points_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.constructor_points_running_total(fact(spark, tables_dir))
+
+
 def sprint_vs_race_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standings.sprint_vs_race_points(fact(spark, tables_dir))
 

@@ -88,6 +88,16 @@ def points_running_total(fact: DataFrame) -> DataFrame:
     return per_round.withColumn("cumulative_points", F.sum("round_points").over(to_date))
 
 
+def constructor_points_running_total(fact: DataFrame) -> DataFrame:
+    """Each constructor's points per round (all its cars, both sessions) and
+    cumulative through the season, for team-title progress charts."""
+    per_round = fact.groupBy("season", "constructor_id", "round").agg(
+        _points_sum().alias("round_points"))
+    to_date = (Window.partitionBy("season", "constructor_id").orderBy("round")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_round.withColumn("cumulative_points", F.sum("round_points").over(to_date))
+
+
 def sprint_vs_race_points(fact: DataFrame) -> DataFrame:
     """For drivers with a sprint in a season: race points, sprint points and the sprint share."""
     per = fact.groupBy("season", "driver_id").agg(
@@ -179,6 +189,15 @@ SELECT *, sum(round_points) OVER (PARTITION BY season, driver_id ORDER BY round
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
 FROM per_round"""
 
+CONSTRUCTOR_POINTS_RUNNING_TOTAL_SQL = f"""
+WITH {_FACT},
+per_round AS (SELECT season, constructor_id, round,
+                     coalesce(CAST(sum(points) AS DOUBLE), 0) AS round_points
+              FROM fact GROUP BY season, constructor_id, round)
+SELECT *, sum(round_points) OVER (PARTITION BY season, constructor_id ORDER BY round
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM per_round"""
+
 SPRINT_VS_RACE_POINTS_SQL = f"""
 WITH {_FACT},
 per AS (SELECT season, driver_id,

@@ -24,6 +24,7 @@ PAIRS = {
     "title_margin": standings.TITLE_MARGIN_SQL,
     "points_running_total": standings.POINTS_RUNNING_TOTAL_SQL,
     "sprint_vs_race_points": standings.SPRINT_VS_RACE_POINTS_SQL,
+    "constructor_points_running_total": standings.CONSTRUCTOR_POINTS_RUNNING_TOTAL_SQL,
     "top_drivers_by_wins": standings.TOP_DRIVERS_BY_WINS_SQL,
     "wins_by_season": standings.WINS_BY_SEASON_SQL,
     "driver_career_summary": careers.DRIVER_CAREER_SUMMARY_SQL,
