@@ -32,10 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin repartition spreads it; scans that already have enough
     partitions (many files, large splittable ones) are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_snapshot(spark: SparkSession, tables_dir: str, dataset: Dataset) -> DataFrame:
