@@ -151,23 +151,39 @@ def fact_dimension_coverage(fact: DataFrame, races: DataFrame, drivers: DataFram
                             constructors: DataFrame) -> DataFrame:
     """Fact rows per session type that find their race, driver and constructor.
 
-    The fact is first reduced to counts per dimension key, so each join sees
-    one row per key rather than every entry of a busy driver or team.
+    One pass over the fact counts rows per race, per driver and per
+    constructor (grouping sets), so each lookup joins one row per key rather
+    than every entry of a busy driver or team, and the fact is built once.
     """
-    def matched(keys: list[str], dim: DataFrame, name: str) -> DataFrame:
-        counts = fact.groupBy("session_type", *keys).agg(F.count(F.lit(1)).alias("_n"))
-        found = distinct_keys(dim.filter(keys_present(keys)), keys, "_found")
-        return (counts.join(found, keys, "left")
-                .groupBy("session_type")
-                .agg(F.sum(F.when(F.col("_found"), F.col("_n")).otherwise(0)).alias(name)))
-
-    totals = fact.groupBy("session_type").agg(F.count(F.lit(1)).alias("fact_rows"))
-    return (totals
-            .join(matched(["season", "round"], races, "with_race"), "session_type", "left")
-            .join(matched(["driver_id"], drivers, "with_driver"), "session_type", "left")
-            .join(matched(["constructor_id"], constructors, "with_constructor"),
-                  "session_type", "left")
-            .select("session_type", "fact_rows", "with_race", "with_driver", "with_constructor"))
+    keys = ["session_type", "season", "round", "driver_id", "constructor_id"]
+    counts = fact.groupingSets(
+        [["session_type", "season", "round"], ["session_type", "driver_id"],
+         ["session_type", "constructor_id"]], *keys,
+    ).agg(F.count(F.lit(1)).alias("_n"),
+          F.grouping("season").alias("_by_driver_or_team"),
+          F.grouping("driver_id").alias("_not_driver"),
+          F.grouping("constructor_id").alias("_not_team"))
+    race_keys = distinct_keys(races.filter(keys_present(["season", "round"])),
+                              ["season", "round"], "_race")
+    driver_keys = distinct_keys(drivers.filter(F.col("driver_id").isNotNull()),
+                                ["driver_id"], "_driver")
+    team_keys = distinct_keys(constructors.filter(F.col("constructor_id").isNotNull()),
+                              ["constructor_id"], "_team")
+    by_race = F.col("_by_driver_or_team") == 0
+    by_driver = F.col("_not_driver") == 0
+    by_team = F.col("_not_team") == 0
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("long")
+
+    return (counts.join(race_keys, ["season", "round"], "left")
+            .join(driver_keys, ["driver_id"], "left")
+            .join(team_keys, ["constructor_id"], "left")
+            .groupBy("session_type").agg(
+                total(by_race).alias("fact_rows"),
+                total(by_race & F.coalesce(F.col("_race"), F.lit(False))).alias("with_race"),
+                total(by_driver & F.coalesce(F.col("_driver"), F.lit(False))).alias("with_driver"),
+                total(by_team & F.coalesce(F.col("_team"), F.lit(False))).alias("with_constructor")))
 
 
 def races_without_results(races: DataFrame, fact: DataFrame) -> DataFrame:
