@@ -62,20 +62,16 @@ def season_champions(standings: DataFrame, drivers: DataFrame) -> DataFrame:
 def title_margin(standings: DataFrame) -> DataFrame:
     """Champion's and runner-up's points per season and the margin between them.
 
-    Only aggregates: the top score and how many drivers share it, then the best
-    score below it. The runner-up equals the champion when two or more share
-    the top, and is NULL for a one-driver season.
+    One window per season over the season's standings (one row per driver):
+    the first and second entries by points; the runner-up equals the champion
+    when two drivers share the top, and is NULL for a one-driver season.
     """
-    top = standings.groupBy("season").agg(
-        F.count(F.lit(1)).alias("drivers"), F.max("points").alias("champion_points"))
-    below = (standings.join(top, "season")
-             .groupBy("season").agg(
-                 F.count_if(F.col("points") == F.col("champion_points")).alias("_at_top"),
-                 F.max(F.when(F.col("points") < F.col("champion_points"), F.col("points")))
-                 .alias("_next")))
-    runner = F.when(F.col("_at_top") >= 2, F.col("champion_points")).otherwise(F.col("_next"))
-    return (top.join(below, "season")
-            .select("season", "drivers", "champion_points", runner.alias("runner_up_points"))
+    order = Window.partitionBy("season").orderBy(F.desc("points"), F.col("driver_id"))
+    ranked = standings.withColumn("_place", F.row_number().over(order))
+    return (ranked.groupBy("season").agg(
+                F.count(F.lit(1)).alias("drivers"),
+                F.max(F.when(F.col("_place") == 1, F.col("points"))).alias("champion_points"),
+                F.max(F.when(F.col("_place") == 2, F.col("points"))).alias("runner_up_points"))
             .withColumn("margin", F.col("champion_points") - F.col("runner_up_points")))
 
 
