@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
+import numpy as np
 from tokenizers import Tokenizer
 
+from paddock.llm.words import Block, word_blocks
+
 WORD_BPE = "word_bpe_49k.json"
-MAX_WORDS = 1_000_000  # words whose ids a worker remembers
+MAX_WORDS = 3_000_000  # words whose ids a worker remembers, in about 50 bytes each
 
 
 def tokenizer_path(folder: str | None = None, name: str = WORD_BPE) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
+# Byte-level vocabularies write each byte as a letter: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in _PRINTABLE)}
+
 
 class WordEncoder:
     """Ids as little-endian unsigned 32-bit integers, for tokenizers that never join text across white space.
 
-    Each distinct word is encoded once and remembered, which gives the same ids as encoding
-    the whole text. ``check_words`` tells whether a tokenizer qualifies.
+    Each distinct word is encoded once and found again by its 64-bit hash, which gives the same ids
+    as encoding the whole text. The model must be a byte-level BPE that ignores case and whose
+    pre-tokenizer takes runs of letters whole.
     """
 
     def __init__(self, path: str):
@@ -27,34 +37,68 @@ class WordEncoder:
         self.plain = Tokenizer(self.tokenizer.model)  # for words that need no normalizing or splitting
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of lower-cased words."""
-        ends = {x for x in words if x[-1:] in b".," and x[:-1].isalpha()}
-        stems = {x[:-1] for x in ends} | {x[-1:] for x in ends}
-        words = (words - ends) | {x for x in stems if x not in self.known}
-        letters = [x for x in words if x.isalpha()]
-        others = [x for x in words if not x.isalpha()]
-        self.known.update(zip(letters, self._encode(self.plain, letters)))
-        self.known.update(zip(others, self._encode(self.tokenizer, others)))
-        self.known.update((x, self.known[x[:-1]] + self.known[x[-1:]]) for x in ends)
+        self.stops = {x: self._encode(self.tokenizer, [chr(x)])[0] for x in b".,"}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys = np.array([np.iinfo(np.uint64).max], dtype=np.uint64)
+        self.start, self.count = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        self.ids = np.zeros(0, dtype="<u4")
+
+    def _encode(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words in which A-Z are lower-cased."""
+        out, ends, plain, others = [b""] * len(words), [b""] * len(words), {}, {}
+        for i, word in enumerate(words):
+            text = word.decode()
+            if word[-1] in b".," and text[-2:-1].isalpha():  # a stop after a letter is always a token of its own
+                ends[i] = self.stops[word[-1]]
+                word, text = word[:-1], text[:-1]
+            if word.isalpha():
+                plain.setdefault(text, []).append(i)
+            elif text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                plain.setdefault(word.decode("latin-1").translate(BYTE_LETTERS), []).append(i)
+            else:
+                others.setdefault(text, []).append(i)
+        for tokenizer, found in ((self.plain, plain), (self.tokenizer, others)):
+            for ids, places in zip(self._encode(tokenizer, list(found)), found.values()):
+                for i in places:
+                    out[i] = ids + ends[i]
+        return out
+
+    def _slots(self, block: Block) -> np.ndarray:
+        """For each word of the block, its place among the known words; new ones are learnt."""
+        unique, sample, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
+        new = self.keys[np.searchsorted(self.keys, unique)] != unique
+        if new.any():
+            words = [block.data[a:b].lower() for a, b in zip(block.starts[sample[new]].tolist(), block.ends[sample[new]].tolist())]
+            ids = self.encode_words(words)
+            count = np.array([len(x) // 4 for x in ids])
+            place, at = np.searchsorted(self.keys, unique[new]), len(self.ids) + np.cumsum(count) - count
+            self.keys = np.insert(self.keys, place, unique[new])
+            self.start, self.count = np.insert(self.start, place, at), np.insert(self.count, place, count)
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), dtype="<u4")])
+        return np.searchsorted(self.keys, unique)[inverse]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
-        split = [None if any(x in (low := text.lower()) for x in self.special) else low.split() for text in texts]
-        new = set().union(*(x for x in split if x)) - self.known.keys()
-        if len(self.known) + len(new) > MAX_WORDS:
-            self.known.clear()
-            new = set().union(*(x for x in split if x))
-        self.learn(new)
-        find = self.known.__getitem__
-        return [b"".join(map(find, words)) if words is not None else self._encode(self.tokenizer, [text])[0]
-                for words, text in zip(split, texts)]
+        special = [i for i, text in enumerate(texts) if b"<" in text and any(x in text.lower() for x in self.special)]
+        out = [b""] * len(texts)
+        for block in word_blocks([b"" if i in special else x for i, x in enumerate(texts)] if special else texts, fold=True):
+            if len(self.keys) > MAX_WORDS:
+                self._forget()
+            slots = self._slots(block)
+            count = self.count[slots]
+            ends = np.concatenate(([0], np.cumsum(count)))
+            ids = self.ids[np.repeat(self.start[slots] - ends[:-1], count) + np.arange(ends[-1])]
+            cuts = ends[block.at].tolist()
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:]), block.first):
+                out[i] += ids[a:b].tobytes()
+        for i in special:
+            out[i] = self._encode(self.tokenizer, [texts[i].decode()])[0]
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -7,6 +7,8 @@ are single bytes in UTF-8, so words are found and hashed on the encoded bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +63,20 @@ def _segments(text: bytes) -> Iterator[bytes]:
         start = end
 
 
-def _hashed(data: bytes, fold: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each word in ``data``."""
+@dataclass
+class Block:
+    """The words of a few whole texts, or of a part of one long text."""
+
+    first: int  # index of the first text
+    data: bytes
+    starts: np.ndarray  # where each word starts and ends in ``data``
+    ends: np.ndarray
+    hashes: np.ndarray
+    at: np.ndarray  # each text's first word, and at last the number of words
+
+
+def _hashed(first: int, texts: list[bytes], fold: bool) -> Block:
+    data = b"\n".join(texts)
     b = np.frombuffer(data, dtype=np.uint8)
     inside = np.concatenate(([False], ~_SPACE[b], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -71,14 +85,13 @@ def _hashed(data: bytes, fold: bool) -> tuple[np.ndarray, np.ndarray]:
     up, down = (_UP, _DOWN) if n <= BLOCK_BYTES else (_powers(_BASE, n), _powers(_INVERSE, n))
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_FOLDED if fold else _EXACT)[b] * up[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    begins = np.cumsum([0] + [len(x) + 1 for x in texts])
+    return Block(first, data, starts, ends, hashes, np.searchsorted(starts, begins))
 
 
-def word_hashes(texts: list[bytes], fold: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of documents: the first one's index, their word hashes, and where each one's words begin.
-
-    ``fold`` takes A-Z as a-z. The third array has one entry more than the run has documents.
-    """
+def word_blocks(texts: list[bytes], fold: bool = False) -> Iterator[Block]:
+    """All words of the texts, in order. ``fold`` takes A-Z as a-z."""
     first = 0
     while first < len(texts):
         last, size = first, 0
@@ -86,15 +99,26 @@ def word_hashes(texts: list[bytes], fold: bool = False) -> Iterator[tuple[int, n
             size += len(texts[last]) + 1
             last += 1
         if last == first + 1 and size > BLOCK_BYTES:
-            hashes = np.concatenate([_hashed(x, fold)[0] for x in _segments(texts[first])])
-            yield first, hashes, np.array([0, len(hashes)])
+            yield from (_hashed(first, [x], fold) for x in _segments(texts[first]))
         else:
-            hashes, starts = _hashed(b"\n".join(texts[first:last]), fold)
-            begins = np.cumsum([0] + [len(x) + 1 for x in texts[first:last]])
-            yield first, hashes, np.searchsorted(starts, begins)
+            yield _hashed(first, texts[first:last], fold)
         first = last
 
 
+def word_hashes(texts: list[bytes], fold: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For runs of whole texts: the first one's index, their word hashes, and where each one's words begin.
+
+    The third array has one entry more than the run has texts.
+    """
+    for first, blocks in groupby(word_blocks(texts, fold), lambda x: x.first):
+        found = list(blocks)
+        if len(found) == 1:
+            yield first, found[0].hashes, found[0].at
+        else:
+            hashes = np.concatenate([x.hashes for x in found])
+            yield first, hashes, np.array([0, len(hashes)])
+
+
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` consecutive words."""
     out = np.zeros(max(0, len(hashes) - n + 1), dtype=np.uint64)
