@@ -23,7 +23,7 @@ GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
 ENDS = np.uint32(3 << 30)  # a chunk ends after one in four words, on average
 LONGEST = 64  # words in a chunk
 SHORTEST = 4  # words in a chunk that is compared; shorter ones go or stay with those around them
-PASSAGE = 16  # words in a run of repeated chunks that is removed
+PASSAGE = 12  # words in a run of repeated chunks that is removed
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
