@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A coordinate text is a plain decimal number: optional minus, digits,
 # optionally a dot and more digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def title_case(df: DataFrame, columns: Iterable[str]) -> DataFrame:

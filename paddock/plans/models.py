@@ -46,10 +46,13 @@ def _season_records(races: DataFrame, who: str) -> DataFrame:
         F.lag("avg_finish").over(previous).alias(f"{who}_last_finish"))
 
 
-def entry_features(fact: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Race entries with pre-race features; returns the frame and feature names."""
+def entry_features(fact: DataFrame, last_training_season: int = 2015) -> tuple[DataFrame, list[str]]:
+    """Race entries with pre-race features; returns the frame and feature names.
+
+    Usual rates, which stand in for short records, come from the training seasons only.
+    """
     races = fact.filter(F.col("session_type") == RACE)
-    base = races.agg(F.avg(F.col("is_podium").cast("double")).alias("p"),
+    base = races.filter(F.col("season") <= last_training_season).agg(F.avg(F.col("is_podium").cast("double")).alias("p"),
                      F.avg(_retired().cast("double")).alias("r"))
     podium_rate, dnf_rate = base.select("p").scalar(), base.select("r").scalar()
     df = races
@@ -93,7 +96,7 @@ def _fit_and_score(train: DataFrame, scored: DataFrame, features: list[str], lab
 def podium_classifier(fact: DataFrame, last_training_season: int = 2015,
                       first_scored: int = 2016, last_scored: int = 2026) -> DataFrame:
     """Chance that a race entry finishes on the podium, trained on older seasons."""
-    entries, features = entry_features(fact)
+    entries, features = entry_features(fact, last_training_season)
     labelled = entries.filter(F.col("is_podium").isNotNull()) \
         .withColumn("label", F.col("is_podium").cast("double"))
     train = labelled.filter(F.col("season") <= last_training_season)
@@ -105,7 +108,7 @@ def podium_classifier(fact: DataFrame, last_training_season: int = 2015,
 def dnf_classifier(fact: DataFrame, last_training_season: int = 2015,
                    first_scored: int = 2016, last_scored: int = 2026) -> DataFrame:
     """Chance that a race entry retires ('R'), trained on older seasons."""
-    entries, features = entry_features(fact)
+    entries, features = entry_features(fact, last_training_season)
     labelled = entries.withColumn("label", _retired().cast("double"))
     train = labelled.filter(F.col("season") <= last_training_season)
     scored = labelled.filter(F.col("season").between(first_scored, last_scored)

@@ -116,7 +116,7 @@ def relative_to(uri: Column, root: str) -> Column:
     """
     root_path = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][\w+.-]*:", root) else root
     root_path = "/" + root_path.strip("/")
-    decoded = F.url_decode(uri)
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     idx = F.locate(root_path + "/", decoded)
-    after_root = F.substring_index(decoded, root_path + "/", -1)
+    after_root = F.substring(decoded, idx + len(root_path) + 1, F.length(decoded))
     return F.when(idx > 0, after_root).otherwise(decoded)

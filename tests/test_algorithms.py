@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paddock import jobs
 from paddock.operators.graph import connected_components, finishing_order_pagerank
 from paddock.operators.ranking import global_rank
+from paddock.plans.models import RACE, entry_features
 
 
 def _union_find_components(pairs):
@@ -181,3 +182,27 @@ def test_win_streaks_match_a_sequential_scan(spark):
     got = {r.driver_id: (r.longest_streak, r.start_season, r.start_round)
            for r in win_streaks(df).collect()}
     assert got == expected
+
+
+def test_components_follow_a_chain_of_a_thousand_drivers(spark):
+    rows = [(f"d{i:04d}", f"t{i + k:04d}") for i in range(1000) for k in (0, 1)]
+    got = connected_components(spark.createDataFrame(rows, "node string, group string")).collect()
+    assert {r.component for r in got} == {"d0000"} and len(got) == 1000
+
+
+def test_global_rank_works_with_thousands_of_ranges(spark):
+    df = spark.range(6000).select(F.col("id").alias("v"))
+    assert all(r.rank == 6000 - r.v for r in global_rank(df, "v", ranges=5000).collect())
+
+
+def test_results_to_be_predicted_do_not_reach_the_features(spark):
+    columns = ("session_type string, season int, round int, driver_id string, constructor_id string, "
+               "grid_position int, final_position int, is_podium boolean, final_position_text string, status string")
+    rows = [(RACE, y, 1, f"d{i}", f"c{i % 2}", i + 1, i + 1, i < 3, str(i + 1), "Finished") for y in (2014, 2015, 2016) for i in range(6)]
+    turned = [(*r[:6], 7 - r[6], not r[7], "R", "Engine") if r[1] == 2016 else r for r in rows]
+
+    def first_scored(data):
+        entries, names = entry_features(spark.createDataFrame(data, columns))
+        return sorted(entries.filter("season = 2016").select("driver_id", *names).collect())
+
+    assert first_scored(rows) == first_scored(turned)
