@@ -54,7 +54,7 @@ def entry_features(fact: DataFrame, last_training_season: int = 2015) -> tuple[D
     races = fact.filter(F.col("session_type") == RACE)
     base = races.filter(F.col("season") <= last_training_season).agg(F.avg(F.col("is_podium").cast("double")).alias("p"),
                      F.avg(_retired().cast("double")).alias("r"))
-    podium_rate, dnf_rate = base.select("p").scalar(), base.select("r").scalar()
+    podium_rate, dnf_rate = (F.lit(x if x is not None else 0.0) for x in base.first())
     df = races
     for who in ("driver_id", "constructor_id"):
         df = df.join(_season_records(races, who), [who, "season"], "left")
