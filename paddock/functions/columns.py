@@ -67,3 +67,8 @@ def plain_decimal(text: Column) -> Column:
 def trimmed_lower(text: Column) -> Column:
     """Lower-case a text and strip surrounding white space of any kind."""
     return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+
+
+def decimal_number(text: Column) -> Column:
+    """The number that a plain decimal text states; NULL for any other text, such as ``1e3`` or ``NaN``."""
+    return F.when(plain_decimal(text), text.try_cast("double"))

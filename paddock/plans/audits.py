@@ -60,8 +60,8 @@ def duplicate_session_keys(results: DataFrame, sprints: DataFrame) -> DataFrame:
     version = F.struct(*BUSINESS_FIELDS)
     return (_tagged_keys(results, sprints).groupBy(*_key_columns()).agg(
                 F.count(F.lit(1)).alias("row_count"),
-                F.countDistinct(version).alias("distinct_versions"),
-                F.countDistinct("source_file").alias("file_count"))
+                F.size(F.collect_set(version)).cast("long").alias("distinct_versions"),
+                F.size(F.collect_set("source_file")).cast("long").alias("file_count"))
             .filter(F.col("row_count") >= 2))
 
 

@@ -108,51 +108,20 @@ def driver_age_at_first_win(results: DataFrame, drivers: DataFrame) -> DataFrame
 def win_streaks(fact: DataFrame) -> DataFrame:
     """Longest run of consecutive race entries that were all wins, per winning driver.
 
-    Entries are ordered by season, round and constructor. The work is split so
-    no window spans a whole career: runs are first found within each driver's
-    season (numbering all entries and the winning entries, a run keeps the
-    difference constant). Runs touching a season's first or last entry are then
-    chained across the driver's seasons in order: a season contributes at most
-    a leading run, a break and a trailing run (or one segment if it was all
-    wins), so the second window sees at most three rows per season.
+    Entries are ordered by season, round and constructor. Each entry that was not won
+    starts a new run, so one window over a driver's career numbers the runs; of equally
+    long ones the earliest counts.
     """
-    entries = fact.filter(_race()).select(
-        "driver_id", "season", "round", "constructor_id",
-        F.coalesce(F.col("is_win"), F.lit(False)).alias("won"))
-    in_season = Window.partitionBy("driver_id", "season").orderBy("round", "constructor_id")
-    numbered = (entries.withColumn("_i", F.row_number().over(in_season))
-                .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("driver_id", "season"))))
-    runs = (numbered.filter(F.col("won"))
-            .withColumn("_run", F.col("_i") - F.row_number().over(in_season))
-            .groupBy("driver_id", "season", "_run").agg(
-                F.count(F.lit(1)).alias("length"),
-                F.min("_i").alias("_first"), F.max("_i").alias("_last"), F.max("_n").alias("_n"),
-                F.min(F.struct("round", "constructor_id")).getField("round").alias("start_round")))
-    at_start, at_end = F.col("_first") == 1, F.col("_last") == F.col("_n")
-    inner = (runs.filter(~at_start & ~at_end)
-             .select("driver_id", "length", F.col("season").alias("start_season"), "start_round"))
-    edges = runs.filter(at_start | at_end).select(
-        "driver_id", "season", F.when(at_start, 0).otherwise(2).alias("_slot"), "length",
-        "start_round", F.lit(False).alias("_break"))
-    breaks = (numbered.filter(~F.col("won")).select("driver_id", "season").dropDuplicates()
-              .select("driver_id", "season", F.lit(1).alias("_slot"), F.lit(0).cast("long").alias("length"),
-                      F.lit(None).cast("int").alias("start_round"), F.lit(True).alias("_break")))
-    segments = edges.unionByName(breaks)
-    career = Window.partitionBy("driver_id").orderBy("season", "_slot") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chains = (segments.withColumn("_chain", F.sum(F.col("_break").cast("int")).over(career))
-              .filter(~F.col("_break"))
-              .groupBy("driver_id", "_chain").agg(
-                  F.sum("length").alias("length"),
-                  F.min(F.struct("season", "_slot", "start_round")).alias("_start"))
-              .select("driver_id", "length", F.col("_start.season").alias("start_season"),
-                      F.col("_start.start_round").alias("start_round")))
-    candidates = inner.unionByName(chains)
-    best = Window.partitionBy("driver_id").orderBy(F.desc("length"), "start_season", "start_round")
-    return (candidates.withColumn("_pick", F.row_number().over(best))
-            .filter(F.col("_pick") == 1)
-            .select("driver_id", F.col("length").cast("int").alias("longest_streak"),
-                    "start_season", "start_round"))
+    career = (Window.partitionBy("driver_id").orderBy("season", "round", "constructor_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    won = F.coalesce(F.col("is_win"), F.lit(False))
+    runs = (fact.filter(_race()).select("driver_id", "season", "round", "constructor_id", won.alias("won"))
+            .withColumn("run", F.count_if(~F.col("won")).over(career))
+            .filter("won").groupBy("driver_id", "run").agg(
+                F.count(F.lit(1)).alias("length"), F.min(F.struct("season", "round")).alias("start")))
+    return (runs.groupBy("driver_id").agg(F.min(F.struct((-F.col("length")).alias("less"), "start")).alias("best"))
+            .select("driver_id", (-F.col("best.less")).cast("int").alias("longest_streak"),
+                    F.col("best.start.season").alias("start_season"), F.col("best.start.round").alias("start_round")))
 
 
 # ---- reference SQL (DuckDB, over the landing tables) ----

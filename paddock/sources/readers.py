@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.datasets import Dataset
+from paddock.functions.columns import decimal_number
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
@@ -22,10 +23,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
     Columns bind by position; the header line is skipped, not matched. With
     ``strict`` a field that does not parse fails the read (FAILFAST); otherwise
-    it becomes NULL, short lines are padded with NULL and long lines are cut.
+    it becomes NULL, short lines are padded with NULL and long lines are cut;
+    only plain decimals count as numbers for a double, so ``1e3`` becomes NULL.
     ``infer=True`` without a schema asks Spark to infer types (an extra pass).
     """
     reader = spark.read.option("header", True)
+    if schema is not None and not strict:
+        fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        doubles = [f.name for f in fields if f.dataType == T.DoubleType()]
+        as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in doubles else f.dataType) for f in fields])
+        rows = reader.schema(as_text).option("mode", "PERMISSIVE").csv(path)
+        return rows.withColumns({c: decimal_number(F.col(c)) for c in doubles}) if doubles else rows
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

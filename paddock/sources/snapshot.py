@@ -14,8 +14,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.datasets import Dataset
+from paddock.functions.columns import decimal_number
 from paddock.sources.readers import load_time
 
 
@@ -35,7 +37,7 @@ def bronze_from_snapshot(spark: SparkSession, tables_dir: str, dataset: Dataset,
     """Bronze rows of a dataset from its snapshot table.
 
     Columns are cast to the declared schema the way the landing reader parses
-    them: a coordinate text that is not a number becomes NULL. ``keep_arrival``
+    them: a coordinate text that is not a plain decimal becomes NULL. ``keep_arrival``
     keeps ``landed_at`` for jobs that order deliveries by arrival.
     """
     raw = read_snapshot(spark, tables_dir, dataset)
@@ -44,7 +46,7 @@ def bronze_from_snapshot(spark: SparkSession, tables_dir: str, dataset: Dataset,
     for field in dataset.struct.fields:
         col = F.col(field.name)
         if stored.get(field.name) != field.dataType.simpleString():
-            col = col.try_cast(field.dataType)
+            col = decimal_number(col) if field.dataType == T.DoubleType() else col.try_cast(field.dataType)
         cols.append(col.alias(field.name))
     source = F.col("source_file") if "source_file" in stored else F.lit(dataset.landing_path)
     cols += [load_time(loaded_at).alias("ingestion_timestamp"), source.alias("source_file")]

@@ -33,6 +33,14 @@ def test_permissive_csv_keeps_every_line(spark, workdir):
     assert rows["c4"].lat is None and rows["c4"].long is None
 
 
+def test_only_plain_decimals_are_coordinates(spark, workdir):
+    texts = ["1e3", "12.5d", "NaN", "Infinity", "-12.50"]
+    path = write_lines(os.path.join(workdir, "circuits.csv"), ["circuitId,url,circuitName,lat,long,locality,country"] + [
+        f'"c{i}","u","ring","{x}","7","town","UK"' for i, x in enumerate(texts)])
+    rows = read_csv(spark, path, CIRCUITS.schema).orderBy("circuitId").collect()
+    assert [r.lat for r in rows] == [None, None, None, None, -12.5]
+
+
 def test_csv_binds_by_position_not_header(spark, workdir):
     path = write_lines(os.path.join(workdir, "races.csv"), [
         "season,round,url,circuitId,date,raceName",
