@@ -1,5 +1,6 @@
 """The corpus operators against plain versions, on small rows made up for the tests."""
 
+import difflib
 import io
 import math
 import random
@@ -140,6 +141,38 @@ def test_repeated_passages_leave_one_copy(spark):
     assert all(len(rows[i][1]) - len(got[i].text) > 0.6 * len(passage) for i in (1, 2, 3))
 
 
+def test_only_passages_that_stand_elsewhere_are_removed(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 300) for _ in range(6)]
+    for i in range(30):  # near copies with words of their own
+        words = texts[i % 6].split()
+        for j in range(rng.randint(10, 40), 300, 40):
+            words[j] = f"only{i}at{j}"
+        texts.append(" ".join(words))
+    # Whole chunks of different texts, in an order that no text has.
+    parts = []
+    for text in texts[:6] * 4:
+        data = text.encode()
+        _, places, words = chunk_dedup.chunks(data)
+        long = [k for k in range(1, len(words) - 1) if 6 <= words[k] < 12]
+        k = rng.choice(long)
+        parts.append(data[places[k]:places[k + 1]].decode().strip())
+    texts.append(" ".join(parts))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in chunk_dedup.remove_repeated_passages(rows).collect()}
+    out = " | ".join(r.text for r in got.values())
+    assert all(w in out.split() for t in texts for w in t.split() if w.startswith("only"))
+    assert got[36].text == texts[36]
+    assert sum(r.n_removed for r in got.values()) > 500
+    # All runs of words that were removed still stand somewhere.
+    for i, text in enumerate(texts):
+        left, words = got[i].text.split(), text.split()
+        matcher = difflib.SequenceMatcher(None, words, left, autojunk=False)
+        for tag, a, b, _, _ in matcher.get_opcodes():
+            assert tag in ("equal", "delete")
+            assert tag == "equal" or all(" ".join(words[k:k + 6]) in out for k in range(a, b - 5))
+
+
 def test_page_text_is_the_article():
     html = ('<header>top</header><nav><a href="/">menu</a></nav><article><h1>A &amp; B</h1><p>one<b>two</b><br>three</p>'
             '<div class="comments">no</div></article><footer>end</footer><script>x = "</p>"</script>')
