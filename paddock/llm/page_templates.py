@@ -7,6 +7,7 @@ containers of such classes, make up the host's template. Text in a class is part
 template and not of an article; containers that hold mostly links are its menus. What is
 left in the template's other slots is the text of the page, less the parts that
 their names mark as menus, headers, footers, sidebars, notices, adverts, forms or comments.
+A name or a form says nothing about a container that wraps the article.
 
 Occurrence vectors are compared by a hash over pages that is summed like any aggregate,
 so a host with very many pages needs no more memory than one with few.
@@ -39,7 +40,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CONTAINERS = frozenset("html head body div section article main nav header footer aside form dialog menu ul ol dl table figure "
                        "blockquote details fieldset button select center td".split())
 ARTICLES = frozenset(["article", "main"])
-OUTSIDE = frozenset("head nav footer aside form dialog menu button select".split())
+OUTSIDE = frozenset("head nav footer aside dialog menu button select".split())
 # Words in a class, id or role that name a part which is not the article.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar "
                   "navigation breadcrumb breadcrumbs footer header masthead topbar cookie cookies consent notice gdpr popup modal comment "
@@ -63,16 +64,51 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+def _parts(boxes: list[tuple[int, str, bool]], sizes: list[tuple[int, int]]) -> list[tuple[bool, bool]]:
+    """Whether each container is outside the article, and whether it is in an article or main element.
+
+    ``boxes`` has each container's parent, tag and whether a name or a form marks it; ``sizes`` has the
+    container of each block and its characters outside links. A mark does not count if the container wraps
+    most of the text in articles, or else in the main element, or else on the page. Inside an article it
+    counts unless no text would be left.
+    """
+    level = [0]  # 2 in an article, 1 in the main element, -1 in an element that is never part of either
+    for parent, name, marked in boxes[1:]:
+        up = level[parent]
+        if up < 0 or name in OUTSIDE or (name == "header" and not up):
+            level.append(-1)
+        else:
+            level.append(2 if name == "article" and not marked else max(up, 1) if name == "main" else up)
+    core = max((level[box] for box, size in sizes if size), default=0)
+    held = [0] * len(boxes)
+    for box, size in sizes:
+        held[box] += size if level[box] == core else 0
+    for i in range(len(boxes) - 1, 0, -1):
+        held[boxes[i][0]] += held[i]
+    parts = [(False, False)]
+    for i, (parent, name, marked) in enumerate(boxes[1:], 1):
+        outside, article = parts[parent]
+        if name in ARTICLES:
+            outside = outside and (name != "main" or level[i] < 0)
+            article = article or not outside
+        elif name not in ("html", "body"):
+            wraps = 2 * held[i] > held[0] if level[i] < 2 else held[i] == held[0]
+            outside = outside or name in OUTSIDE or (name == "header" and not article) or (marked and not wraps)
+        parts.append((outside, article))
+    return parts
+
+
 def page_blocks(html: str) -> tuple[list[Block], list[int]]:
     """The blocks of a page in order, and the path hash of each container that it opens."""
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, path, outside, article
-    blocks, opened, pieces, linked, in_link, at = [], [], [], 0, 0, 0
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, path, index in boxes
+    boxes: list[tuple[int, str, bool]] = [(0, "", False)]
+    found, opened, pieces, linked, in_link, at = [], [], [], 0, 0, 0
 
     def end_block() -> None:
         nonlocal pieces, linked
         text = " ".join("".join(pieces).split())
         if text:
-            blocks.append(Block(tuple(x[1] for x in stack[1:]), stack[-1][2], stack[-1][3], text, min(linked, len(text))))
+            found.append((tuple(x[1] for x in stack[1:]), stack[-1][2], text, min(linked, len(text))))
         pieces, linked = [], 0
 
     def add(text: str) -> None:
@@ -100,18 +136,15 @@ def page_blocks(html: str) -> tuple[list[Block], list[int]]:
                     pass
             in_link = 0
         elif not tag[4].endswith("/"):
-            _, path, outside, article = stack[-1]
+            _, path, parent = stack[-1]
             names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])).lower()
-            if name in ARTICLES:
-                article = article or not outside
-            elif name not in ("html", "body"):
-                outside = (outside or name in OUTSIDE or (name == "header" and not article)
-                           or not MARKS.isdisjoint(re.split(r"[^a-z]+", names)))
-            stack.append((name, _hash(f"{path} {name} {names}"), outside, article))
+            stack.append((name, _hash(f"{path} {name} {names}"), len(boxes)))
+            boxes.append((parent, name, name == "form" or not MARKS.isdisjoint(re.split(r"[^a-z]+", names))))
             opened.append(stack[-1][1])
     add(html[at:])
     end_block()
-    return blocks, opened
+    parts = _parts(boxes, [(box, len(text) - linked) for _, box, text, linked in found])
+    return [Block(path, *parts[box], text, linked) for path, box, text, linked in found], opened
 
 
 def main_text(html: str, menus: set[int], fixed: set[int]) -> str:

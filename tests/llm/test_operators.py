@@ -180,6 +180,23 @@ def test_page_text_is_the_article():
     assert page_templates.main_text("", set(), set()) == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout-with-sidebar">', "</div>"), ('<div class="no-sidebar">', "</div>"), ("<form>", "</form>"),
+    ('<main><div class="has-sidebar">', "</div></main>"), ('<form id="search"><main>', "</main></form>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_do_not_hide_the_article(start, end, tag):
+    html = (f'<body>{start}<div class="sidebar">aside</div><{tag}><p>The text of the page.</p></{tag}>'
+            f'<div class="related"><article class="teaser">other</article></div>{end}<footer>{"end " * 50}</footer></body>')
+    html = html if tag == "article" else html.replace('<article class="teaser">other</article>', "other")
+    assert page_templates.main_text(html, set(), set()) == "The text of the page."
+
+
+def test_long_comments_stay_outside_the_article():
+    comments = f'<div id="comments"><article class="comment">{"no " * 50}</article></div>'
+    for html in (f"<article>yes{comments}</article>", f"<main><article>yes</article>{comments}</main>"):
+        assert page_templates.main_text(html, set(), set()) == "yes"
+
+
 def test_nearest_vectors_have_high_recall(spark):
     points = np.random.default_rng(0).normal(size=(1500, 16)).astype(np.float32)
     rows = [(i, x.tolist()) for i, x in enumerate(points)] + [(9000, None), (9020, [0.0] * 16), (9040, [math.nan] * 16)]
