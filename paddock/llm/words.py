@@ -121,7 +121,9 @@ def word_hashes(texts: list[bytes], fold: bool = False) -> Iterator[tuple[int, n
 
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of each run of ``n`` consecutive words."""
-    out = np.zeros(max(0, len(hashes) - n + 1), dtype=np.uint64)
+    if len(hashes) < n:
+        return np.zeros(0, dtype=np.uint64)
+    out = np.zeros(len(hashes) - n + 1, dtype=np.uint64)
     for i in range(n):
         out = out * _STEP + hashes[i:len(hashes) - n + 1 + i]
     return mix(out)

@@ -59,6 +59,12 @@ def test_components_match_all_pairs(docs, monkeypatch):
     assert jaccard_join.jaccard_components(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 4])
+def test_a_short_text_alone_has_one_shingle(spark, n):
+    one = spark.createDataFrame([(7, prose(random.Random(n), n))], "doc_id long, text string")
+    assert [tuple(r) for r in jaccard_join.jaccard_components(one).select("doc_id", "n_shingles", "component_id").collect()] == [(7, 1, 7)]
+
+
 def test_mixture_meets_targets_and_repeats(docs):
     rows = source_mixture.mix_sources(docs).collect()
     assert len(rows) == docs.count() and max(r.copies for r in rows) <= 3
