@@ -6,6 +6,7 @@ each of them: patterns of known codes, a gazetteer of words that announce one, t
 signs before it, and its mix of letters and digits. Expectation-maximisation over the
 counts of all vote combinations estimates how reliable each labeler is; the resulting
 probabilities train a naive Bayes classifier over features of the string, which decides.
+National phone numbers and street addresses are told by their form, or by a word that announces them.
 All work on texts is done by SQL functions; only tables of counts, bounded by the number
 of vote and feature values, reach the driver.
 """
@@ -30,6 +31,15 @@ PATTERNS = {
 }
 CANDIDATE = r"(?<![A-Za-z0-9_@.+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+(?![@.][A-Za-z0-9])"
 
+# Found beside the base spans: phone numbers without a country code, and house numbers with a street.
+NATIONAL = {
+    "phone": r"(?<![A-Za-z0-9_.+/-])(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)[\x20-]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[\x20.-][0-9]{4}(?![A-Za-z0-9_/-]|\.[0-9])"
+             r"|(?<![0-9])(?=[(0-9])(?<=\b(?i:phone|telephone|tel|call|fax|mobile|cell)(?:\x20(?:number|no|me|us))?(?:\x20(?:at|is|on))?[.:#]{0,2}\x20?)"
+             r"\(?[0-9]++(?:[\x20().-]{1,2}[0-9]++)*+",
+    "address": r"(?<![A-Za-z0-9_.,/-])[0-9]{1,5}[A-Za-z]?(?:\x20[A-Z][a-z]++){1,3}?\x20"
+               r"(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Court|Square)(?![A-Za-z])",
+}
+
 VALID = {
     "email": "true",
     "ip": r"x.value rlike '^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])([.]0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$'",
@@ -93,6 +103,14 @@ def _candidates() -> Column:
     return F.expr(f"filter({found}, x -> not exists(base, b -> b.start < x.start + length(x.value) and b.end > x.start))")
 
 
+def _national() -> Column:
+    """Spans of ``NATIONAL`` outside the base spans."""
+    phone = """length(regexp_replace(x.value, '[^0-9]', '')) between 7 and 15
+        and not x.value rlike '^([0-9]{4}[.-][0-9]{1,2}[.-][0-9]{1,2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4})$'"""
+    every = "concat({})".format(", ".join(_spans(matches(k, p), phone if k == "phone" else "true") for k, p in NATIONAL.items()))
+    return F.expr(f"case when text rlike '[0-9]' then filter({every}, x -> not exists(base, b -> b.start < x.end and b.end > x.start)) else array() end")
+
+
 def reliabilities(votes: list[tuple[tuple[int, ...], int]]) -> list[float]:
     """The probability that each combination of votes means personal data.
 
@@ -155,14 +173,17 @@ def find_spans(docs: DataFrame, model: dict[str, dict[int, float]]) -> DataFrame
     A null text counts as empty and has no spans.
     """
     found = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).withColumn("base", base_spans())
-    if not model:
-        return found.withColumn("spans", F.col("base"))
-    return (found.withColumn("maybe", F.when(F.col("text").rlike("[0-9]"), _candidates()))
-            .withColumn("added", F.expr(f"""coalesce(transform(filter(maybe, x -> {_is_personal(model)}),
-                x -> struct(x.start as start, '{ADDED}' as kind, x.start + length(x.value) as end)), array())"""))
-            .withColumn("spans", F.expr("""case when size(added) = 0 then base else array_sort(concat(base, added),
-                (a, b) -> case when a.start != b.start then a.start - b.start
-                    else int(array_position(base, a) - array_position(base, b)) end) end""")).drop("maybe", "added"))
+    found = found.withColumn("national", _national())
+    if model:
+        found = (found.withColumn("maybe", F.when(F.col("text").rlike("[0-9]"), _candidates()))
+                 .withColumn("added", F.expr(f"""concat(national, coalesce(transform(filter(maybe, x -> {_is_personal(model)}
+                        and not exists(national, b -> b.start < x.start + length(x.value) and b.end > x.start)),
+                    x -> struct(x.start as start, '{ADDED}' as kind, x.start + length(x.value) as end)), array()))""")).drop("maybe"))
+    else:
+        found = found.withColumn("added", F.col("national"))
+    return found.withColumn("spans", F.expr("""case when size(added) = 0 then base else array_sort(concat(base, added),
+        (a, b) -> case when a.start != b.start then a.start - b.start
+            else int(array_position(base, a) - array_position(base, b)) end) end""")).drop("added", "national")
 
 
 def redacted() -> Column:

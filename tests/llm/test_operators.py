@@ -127,6 +127,17 @@ def test_personal_data(spark):
     assert got == {0: [("email", 2, 7), ("email", 7, 15), ("phone", 17, 34)], 1: [("ip", 0, 7)], 2: [("card", 0, 19)], 3: [], 4: []}
 
 
+def test_national_phones_and_addresses_are_redacted(spark):
+    # Made-up contact data.
+    texts = {"Ring 555-223-4567, 555.223.4567 or (555) 223-4567.": "Ring [phone], [phone] or [phone].",
+             "Call us at 020 7946 0958; fax: 555-0123": "Call us at [phone]; fax: [phone]",
+             "He lives at 12 Old Mill Road, near a@b.com": "He lives at [address], near [email]",
+             "Call on 2024-01-15, 3.141.5926 or 200-300": "Call on 2024-01-15, 3.141.5926 or 200-300"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = personal_data.find_spans(rows, {}).select("doc.text", personal_data.redacted().alias("out")).collect()
+    assert {r.text: r.out for r in got} == texts
+
+
 def test_rules_keep_good_text_and_drop_symbols(spark):
     rng = random.Random(1)
     good = [(i, prose(rng, 200), 1) for i in range(150)]
