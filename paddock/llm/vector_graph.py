@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, wanted: str, k: int = 20) -> DataFrame:
     usable = F.expr("""vec_id is not null and exists(embedding, x -> x != 0)
         and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('Infinity'))""")
     rows = vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.xxhash64("embedding").alias("key"))
-    nth = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
+    nth = F.dense_rank().over(Window.partitionBy("key").orderBy("vec_id"))
     distinct = scratch.keep("distinct", rows.withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("key").agg(
         F.first("embedding").alias("embedding"), F.array_sort(F.collect_set("vec_id")).alias("ids")))
     shards = max(1, -(-distinct.count() // SHARD))

@@ -223,3 +223,9 @@ def test_nearest_vectors_have_high_recall(spark):
     scores = points.astype(float) @ points.T.astype(float)
     np.fill_diagonal(scores, -np.inf)
     assert len(got) == 75 and np.mean([len(got[i] & set(np.argsort(-scores[i])[:20].tolist())) / 20 for i in got]) >= 0.9
+
+
+def test_repeated_ids_do_not_displace_equal_vectors(spark):
+    rows = [(1, [1.0, 2.0])] * 30 + [(i, [1.0, 2.0]) for i in range(2, 6)] + [(i, [-1.0, -float(i)]) for i in range(10, 60)]
+    got = vector_graph.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id = 5", 3).collect()
+    assert sorted((r.rank, r.vec_id) for r in got) == [(1, 1), (2, 2), (3, 3)]
