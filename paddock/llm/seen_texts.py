@@ -19,6 +19,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own, most of them small: don't set disk aside for their logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
