@@ -5,7 +5,9 @@ datasets as Parquet tables (``landing_circuits`` ... ``landing_sprints``, see
 ``paddock.sources.snapshot``). A job builds the layers it needs from the
 snapshot within one plan (bronze -> silver -> gold -> report), so Catalyst
 prunes every column and row the report does not use, and returns a lazy
-DataFrame; writing it is up to the caller.
+DataFrame; writing it is up to the caller. The jobs that make a table of a layer
+(``clean_*``, ``dim_*``, ``results_sprints_fact`` and the quarantines) store it, built
+from the stored layer below, and return it as stored.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS, Dataset
-from paddock.plans import approx, audits, careers, gold, merge, models, network, racecraft, silver, standings
+from paddock.plans import approx, audits, careers, gold, merge, models, network, racecraft, refresh, silver, standings
 from paddock.session import new_run_id, warehouse_dir
 from paddock.sources.lookup import nationality_region
 from paddock.sources.snapshot import bronze_from_snapshot, read_snapshot
@@ -50,36 +52,50 @@ def constructors_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  nationality_region(spark))
 
 
+# ---- stored tables ----
+
+def job_store(spark: SparkSession, label: str) -> TableStore:
+    """A fresh table store for one job run, under the session's warehouse folder."""
+    run = new_run_id()
+    return TableStore(spark, f"{warehouse_dir(spark)}/paddock-jobs/{label}-{run}",
+                      prefix=f"pj_{run}")
+
+
+def stored(spark: SparkSession, tables_dir: str, layer: str, name: str) -> DataFrame:
+    """One table of a layer, stored after the tables below it and read back."""
+    return refresh.store_with_inputs(job_store(spark, name), lambda dataset: bronze(spark, tables_dir, dataset), layer, name)
+
+
 # ---- silver ----
 
 def clean_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver circuits: id required, whole-row repeats removed, name and locality title-cased."""
-    return silver_table(spark, tables_dir, CIRCUITS)
+    return stored(spark, tables_dir, "silver", "circuits")
 
 
 def clean_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver races: one row per (season, round), race name title-cased."""
-    return silver_table(spark, tables_dir, RACES)
+    return stored(spark, tables_dir, "silver", "races")
 
 
 def clean_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver constructors: one row per id, nationality title-cased."""
-    return silver_table(spark, tables_dir, CONSTRUCTORS)
+    return stored(spark, tables_dir, "silver", "constructors")
 
 
 def clean_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver drivers: name flattened, one row per id, name and nationality title-cased."""
-    return silver_table(spark, tables_dir, DRIVERS)
+    return stored(spark, tables_dir, "silver", "drivers")
 
 
 def clean_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver results: four-part key required and unique, repeatable survivor."""
-    return silver_table(spark, tables_dir, RESULTS)
+    return stored(spark, tables_dir, "silver", "results")
 
 
 def clean_sprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver sprints: the cleaning of silver results, on sprint rows."""
-    return silver_table(spark, tables_dir, SPRINTS)
+    return stored(spark, tables_dir, "silver", "sprints")
 
 
 def rejected_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,29 +113,24 @@ def bronze_season_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- gold ----
 
-def nationality_region_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 45-row nationality-to-region lookup."""
-    return nationality_region(spark)
-
-
 def dim_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold race dimension."""
-    return races_dimension(spark, tables_dir)
+    return stored(spark, tables_dir, "gold", "dim_races")
 
 
 def dim_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold constructor dimension with nationality regions."""
-    return constructors_dimension(spark, tables_dir)
+    return stored(spark, tables_dir, "gold", "dim_constructors")
 
 
 def dim_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold driver dimension with nationality regions."""
-    return drivers_dimension(spark, tables_dir)
+    return stored(spark, tables_dir, "gold", "dim_drivers")
 
 
 def results_sprints_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold fact of race and sprint entries with win, podium and points flags."""
-    return fact(spark, tables_dir)
+    return stored(spark, tables_dir, "gold", "results_sprints")
 
 
 def season_fact_slice(spark: SparkSession, tables_dir: str, season: int = 2025) -> DataFrame:
@@ -244,8 +255,12 @@ def race_classification_sheet(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- audits ----
 
 def quarantine_null_key_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.quarantine_null_key_sessions(bronze(spark, tables_dir, RESULTS),
-                                               bronze(spark, tables_dir, SPRINTS))
+    """Store bronze results and sprints, then the rows without a whole key in a table of their own."""
+    store = job_store(spark, "quarantine-sessions")
+    results, sprints = (refresh.store_with_inputs(store, lambda dataset: bronze(spark, tables_dir, dataset), "bronze", d.name)
+                        for d in (RESULTS, SPRINTS))
+    store.overwrite(audits.quarantine_null_key_sessions(results, sprints), "audit", "quarantined_sessions")
+    return store.table("audit", "quarantined_sessions")
 
 
 def duplicate_session_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +274,10 @@ def car_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.invalid_coordinates(read_snapshot(spark, tables_dir, CIRCUITS))
+    """Store the venues with an unusable coordinate text in a table of their own."""
+    store = job_store(spark, "quarantine-circuits")
+    store.overwrite(audits.invalid_coordinates(read_snapshot(spark, tables_dir, CIRCUITS)), "audit", "quarantined_circuits")
+    return store.table("audit", "quarantined_circuits")
 
 
 def late_arrivals_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,13 +313,6 @@ def races_without_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- stored-table jobs: merges, partitioned writes, incremental refresh ----
 
-def job_store(spark: SparkSession, label: str) -> TableStore:
-    """A fresh table store for one job run, under the session's warehouse folder."""
-    run = new_run_id()
-    return TableStore(spark, f"{warehouse_dir(spark)}/paddock-jobs/{label}-{run}",
-                      prefix=f"pj_{run}")
-
-
 def median_arrival(rows: DataFrame) -> int:
     """Approximate median of ``landed_at`` in epoch microseconds (one scalar)."""
     return rows.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5, 10000)).first()[0]

@@ -39,6 +39,16 @@ def rejected_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).withColumn("kept_rows", F.col("total_rows") - F.col("rejected_rows"))
 
 
+def key_faults(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: ``null_key_rows`` (rows with a NULL in some key column) and ``repeated_keys``
+    (distinct keys without NULLs that several rows hold)."""
+    whole = keys_present(keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return sizes.agg(
+        F.coalesce(F.sum(F.when(~whole, F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
+        F.count_if(whole & (F.col("_rows") > 1)).alias("repeated_keys"))
+
+
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULLs equal) collapse to one."""
     return df.dropDuplicates()

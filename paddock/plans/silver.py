@@ -16,6 +16,8 @@ from paddock.functions.columns import join_fields, title_case
 from paddock.operators.cleaning import dedup, rejected_counts, require_keys, survivor_order
 from paddock.plans.sqltext import nulls_last, title_case_sql
 
+BRONZE_SESSION_KEY = ("season", "round", "constructorId", "driverId")
+
 
 def rename_and_shape(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Drop unused columns, flatten the driver name and apply the silver names."""
@@ -68,9 +70,8 @@ def clean_sprints(bronze: DataFrame) -> DataFrame:
 
 def rejected_key_counts(results: DataFrame, sprints: DataFrame) -> DataFrame:
     """Session rows rejected for a missing key part, per dataset, before de-duplication."""
-    keys = ("season", "round", "constructorId", "driverId")
-    return (rejected_counts(results, keys).select(F.lit("results").alias("dataset"), "*")
-            .unionByName(rejected_counts(sprints, keys)
+    return (rejected_counts(results, BRONZE_SESSION_KEY).select(F.lit("results").alias("dataset"), "*")
+            .unionByName(rejected_counts(sprints, BRONZE_SESSION_KEY)
                          .select(F.lit("sprints").alias("dataset"), "*")))
 
 

@@ -1,72 +1,40 @@
-"""A layered table store on the session catalog.
-
-Tables live in one database per layer (``<prefix>_bronze``, ``_silver``,
-``_gold``). Each write goes to a fresh version folder and only then is the
-catalog entry pointed at it, so a failed write never touches the table that
-readers see. Earlier versions are left in place for retention jobs to handle.
-
-Every successful write is also recorded in a journal (an append-only JSON
-table under the store root) with the fingerprint of the inputs it was built
-from. The journal lets a new session find the current versions again and lets
-an interrupted refresh resume, rebuilding only tables whose inputs changed or
-that were never finished.
+"""Layered tables in Spark's catalog.
+
+Published tables live in one database for each layer (``<prefix>_bronze``, ``_silver``,
+``_gold``, and ``_audit`` for what the loads record). Each published name is a view on an ordinary
+Parquet table in ``<prefix>_versions``. To replace a table whole, a new version is written beside the
+old one and the view is then altered in one step: readers always see a complete table, a failed write
+changes nothing, and a version can be checked before it is published. Partitioned tables
+can also have single partitions replaced, with Spark's dynamic partition overwrite.
+
+The tables last as long as the catalog does: on a cluster use a persistent metastore.
+Superseded versions are kept; ``SHOW TABLES IN <prefix>_versions`` lists what a retention
+job may drop.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paddock.session import new_run_id
 
 LAYERS = ("bronze", "silver", "gold")
-
-JOURNAL_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("layer", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("fingerprint", T.StringType()),
-    T.StructField("partition_by", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("written_at", T.DoubleType()),
-    T.StructField("partitions", T.StringType()),
-    T.StructField("schema_json", T.StringType()),
-])
-
-
-@dataclass
-class TableVersion:
-    layer: str
-    table_name: str
-    location: str
-    fingerprint: str
-    partition_by: str
-    row_count: int
-    # Partition replacements made after this version was written, in order:
-    # (location of the new rows, the partition values they replace).
-    replaced: list = None
-    schema_json: str = ""
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class TableStore:
-    """Versioned tables under ``root``, registered as ``<prefix>_<layer>.<name>``."""
+    """Tables published as ``<prefix>_<layer>.<name>``, with their files under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "paddock",
-                 fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "paddock"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self.fmt = fmt
-        self._journal: dict[tuple[str, str], TableVersion] | None = None
 
-    # -- names -----------------------------------------------------------
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
 
@@ -74,168 +42,84 @@ class TableStore:
         return f"{self.namespace(layer)}.{name}"
 
     def ensure_layers(self, layers: Sequence[str] = LAYERS) -> None:
-        """Create the layer databases if missing; safe to repeat."""
-        for layer in layers:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} "
-                           f"LOCATION '{self.root}/{layer}'")
+        """Create the databases of ``layers`` and of the versions if missing; safe to repeat."""
+        for layer in (*layers, "versions"):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} LOCATION '{self.root}/{layer}'")
 
-    # -- journal ---------------------------------------------------------
-    @property
-    def journal_path(self) -> str:
-        return f"{self.root}/_journal"
+    # ---- reading ----
 
-    def _load_journal(self) -> dict[tuple[str, str], TableVersion]:
-        if self._journal is None:
-            latest: dict[tuple[str, str], TableVersion] = {}
-            try:
-                rows = (self.spark.read.schema(JOURNAL_SCHEMA).json(self.journal_path)
-                        .orderBy("written_at").collect())
-            except Exception as exc:  # no journal yet
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
-            for r in rows:
-                key = (r.layer, r.table_name)
-                if r.partitions is not None and key in latest:
-                    latest[key].replaced.append((r.location, r.partitions.split(",")))
-                    continue
-                latest[key] = TableVersion(
-                    r.layer, r.table_name, r.location, r.fingerprint or "",
-                    r.partition_by or "", r.row_count, [], r.schema_json or "")
-            self._journal = latest
-        return self._journal
-
-    def current(self, layer: str, name: str) -> TableVersion | None:
-        """The latest finished version of a table, or None."""
-        return self._load_journal().get((layer, name))
-
-    def _append_journal(self, row: tuple) -> None:
-        (self.spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.journal_path))
-
-    def _record(self, run_id: str, version: TableVersion) -> None:
-        self._append_journal((run_id, version.layer, version.table_name, version.location,
-                              version.fingerprint, version.partition_by, version.row_count,
-                              time.time(), None, version.schema_json))
-        if version.replaced is None:
-            version.replaced = []
-        self._load_journal()[(version.layer, version.table_name)] = version
-
-    # -- catalog ---------------------------------------------------------
-    def _register(self, version: TableVersion) -> None:
-        name = self.qualified(version.layer, version.table_name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(version.layer)} "
-                       f"LOCATION '{self.root}/{version.layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        parts = f" PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
-        schema = T.StructType.fromJson(json.loads(version.schema_json))
-        if version.partition_by:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING {self.fmt}{parts} "
-                           f"LOCATION '{version.location}'")
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            for location, values in version.replaced or []:
-                self._point_partitions(name, version.partition_by, location, values)
-        else:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {name} ({cols}) USING {self.fmt} "
-                           f"LOCATION '{version.location}'")
+    def exists(self, layer: str, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(layer, name))
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """Read the current version of a table."""
-        qualified = self.qualified(layer, name)
-        if not self.spark.catalog.tableExists(qualified):
-            version = self.current(layer, name)
-            if version is None:
-                raise LookupError(f"table {qualified} has never been written")
-            self._register(version)
-        return self.spark.table(qualified)
-
-    # -- writes ----------------------------------------------------------
-    def overwrite(self, df: DataFrame, layer: str, name: str, fingerprint: str = "",
-                  partition_by: str | None = None, run_id: str | None = None) -> TableVersion:
-        """Replace a table whole: write a new version, then publish it.
-
-        If the write fails the previous version stays current and readable.
-        """
-        run_id = run_id or new_run_id()
-        location = f"{self.root}/{layer}/{name}/v-{int(time.time() * 1000)}-{new_run_id()}"
-        counted = Observation()
-        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")) \
-            .write.format(self.fmt).mode("errorifexists")
+        """The published version of a table."""
+        if not self.exists(layer, name):
+            raise LookupError(f"table {self.qualified(layer, name)} has never been published")
+        return self.spark.table(self.qualified(layer, name))
+
+    def version(self, layer: str, name: str) -> str | None:
+        """The table behind a published name, or None before the first publication."""
+        if not self.exists(layer, name):
+            return None
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}")
+        return about.where("col_name = 'View Text'").first().data_type.split()[-1]
+
+    def built_from(self, layer: str, name: str) -> str | None:
+        """The fingerprint of the inputs that the published version was built from."""
+        version = self.version(layer, name)
+        return version and self.spark.sql(f"SHOW TBLPROPERTIES {version} ('built_from')").first().value
+
+    # ---- writing ----
+
+    def write_version(self, df: DataFrame, layer: str, name: str, built_from: str = "", partition_by: str | None = None) -> str:
+        """Write ``df`` as a version of a table that nobody reads yet, and return its name."""
+        self.ensure_layers((layer,))
+        version = f"{self.namespace('versions')}.{layer}_{name}_{new_run_id()}"
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.save(location)
-        fields = [f for f in df.schema.fields if f.name != partition_by]
-        fields += [f for f in df.schema.fields if f.name == partition_by]
-        schema_json = json.dumps(T.StructType(fields).jsonValue())
-        rows = counted.get["rows"]
-        version = TableVersion(layer, name, location, fingerprint, partition_by or "", rows, [],
-                               schema_json)
-        self._register(version)
-        self._record(run_id, version)
+            df = df.hint("rebalance", partition_by)  # a partition's rows meet in few files
+        writer = df.writeTo(version).using("parquet").tableProperty("built_from", built_from)
+        (writer.partitionedBy(F.col(partition_by)) if partition_by else writer).create()
         return version
 
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str,
-                           values: Sequence) -> list:
-        """Replace only the given partitions of a partitioned table.
+    def publish(self, version: str, layer: str, name: str) -> None:
+        """Let readers of a published name see ``version`` from now on."""
+        verb = "ALTER" if self.exists(layer, name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(layer, name)} AS SELECT * FROM {version}")
 
-        The new rows are written to a fresh folder; each touched partition is
-        then pointed at its new folder (or added), and untouched partitions keep
-        their files. Partitions named in ``values`` but absent from ``df`` are
-        dropped from the table (their files stay on storage).
-        """
-        qualified = self.qualified(layer, name)
-        self.table(layer, name)  # registers the table if needed
-        version = self.current(layer, name)
-        if version is None or version.partition_by != column:
-            raise ValueError(f"{qualified} is not partitioned by {column}")
-        location = f"{self.root}/{layer}/{name}/p-{int(time.time() * 1000)}-{new_run_id()}"
-        df.write.format(self.fmt).mode("errorifexists").partitionBy(column).save(location)
-        texts = [str(v) for v in values]
-        self._point_partitions(qualified, column, location, texts)
-        self._append_journal((new_run_id(), layer, name, location, "", column, None,
-                              time.time(), ",".join(texts), None))
-        version.replaced.append((location, texts))
-        return texts
+    def overwrite(self, df: DataFrame, layer: str, name: str, built_from: str = "", partition_by: str | None = None) -> None:
+        """Replace a table whole. If the write fails, the published version stays."""
+        self.publish(self.write_version(df, layer, name, built_from, partition_by), layer, name)
 
-    def _point_partitions(self, qualified: str, column: str, location: str,
-                          values: Sequence[str]) -> None:
-        """Point each partition at its folder under ``location``; a value with no
-        folder there is dropped from the table (its old files stay on storage)."""
-        written = set()
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str, values: Sequence) -> None:
+        """Replace the partitions ``values`` of a table partitioned by ``column`` with the rows of ``df``.
+
+        All other partitions keep their files. ``df`` may read from the table itself: the old
+        files give way only once all new ones are written. A partition without new rows is dropped.
+        """
+        version, spark, written = self.version(layer, name), df.sparkSession, Observation()
+        before = spark.conf.get(OVERWRITE_MODE)
+        spark.conf.set(OVERWRITE_MODE, "dynamic")
         try:
-            listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                       .load(location).select("path"))
-            pattern = rf"/{column}=([^/]+)/"
-            written = {r[0] for r in listing.select(F.regexp_extract("path", pattern, 1))
-                       .distinct().collect()}
-        except Exception as exc:  # nothing written: every named partition is dropped
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        specs = [f"PARTITION ({column}={value})" for value in values]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {', '.join(specs)}")
-        added = [f"PARTITION ({column}={value}) LOCATION '{location}/{column}={value}'"
-                 for value in values if value in written]
-        if added:
-            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(added)}")
-        self.spark.catalog.refreshTable(qualified)
+            (df.select(*spark.table(version).columns).observe(written, F.collect_set(column).alias("values"))
+             .hint("rebalance", column).write.mode("overwrite").insertInto(version))
+        finally:
+            spark.conf.set(OVERWRITE_MODE, before)
+        gone = set(values) - set(written.get["values"])
+        if gone:
+            partitions = ", ".join(f"PARTITION ({column} = {value!r})" for value in sorted(gone))
+            spark.sql(f"ALTER TABLE {version} DROP IF EXISTS {partitions}")
+        self.spark.catalog.refreshTable(version)
 
 
 def row_counts(store: TableStore, tables: Sequence[tuple[str, str]]) -> DataFrame:
-    """``layer, table_name, row_count`` of stored tables, from the journal."""
-    rows = []
-    for layer, name in tables:
-        version = store.current(layer, name)
-        rows.append((layer, name, version.row_count if version else None))
-    return store.spark.createDataFrame(
-        rows, "layer string, table_name string, row_count bigint")
+    """``layer, table_name, row_count`` of published tables, counted in one job."""
+    counts = [store.table(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count") for layer, name in tables]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def fingerprint_of(*parts: str) -> str:
     """A stable text fingerprint built from the given parts."""
-    import hashlib
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()
 
 
@@ -254,16 +138,3 @@ def folder_fingerprints(spark: SparkSession, root: str, names: Sequence[str]) ->
             .collect())
     found = {r["name"]: fingerprint_of(r["name"], str(r["n"]), str(r["h"])) for r in rows}
     return {name: found.get(name, fingerprint_of(name, "missing")) for name in names}
-
-
-def files_fingerprint(spark: SparkSession, path: str) -> str:
-    """Fingerprint of the files under ``path``: names, sizes and modification times.
-
-    Computed by an aggregate on the executors; only one number reaches the driver.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load(path).select("path", "length", "modificationTime"))
-    row = files.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("path", "length", "modificationTime")
-                          .cast("decimal(38,0)")).alias("h")).first()
-    return fingerprint_of(path, str(row["n"]), str(row["h"]))

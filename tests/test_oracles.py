@@ -6,13 +6,13 @@ import pytest
 
 from paddock import jobs
 from paddock.plans import approx, audits, bronze, careers, gold, merge, racecraft, silver, standings
+from paddock.sources.lookup import nationality_region
 from paddock.streaming import upsert
 from tests.oracle import compare, duck_connection
 
 PAIRS = {
     "rejected_key_counts": silver.REJECTED_KEY_COUNTS_SQL,
     "bronze_season_counts": bronze.BRONZE_SEASON_COUNTS_SQL,
-    "nationality_region_lookup": gold.NATIONALITY_REGION_LOOKUP_SQL,
     "dim_races": gold.DIM_RACES_SQL,
     "dim_constructors": gold.DIM_CONSTRUCTORS_SQL,
     "dim_drivers": gold.DIM_DRIVERS_SQL,
@@ -90,3 +90,7 @@ def test_live_standings_sql_agrees_with_batch_merge(spark, small, duck_small):
     latest = jobs.merge_corrected_results(spark, small)
     err = compare(upsert.season_points(latest), duck_small, upsert.LIVE_STANDINGS_SQL)
     assert err is None, err
+
+
+def test_nationality_lookup_matches_reference_sql(spark, duck_small):
+    assert compare(nationality_region(spark), duck_small, gold.NATIONALITY_REGION_LOOKUP_SQL) is None

@@ -56,11 +56,10 @@ def test_resume_rebuilds_only_what_is_missing_or_stale(spark, workdir):
     root = landing_area(os.path.join(workdir, "landing"))
     store = _store(spark, workdir, "rs")
     refresh.refresh(spark, root, store, refresh.ALL_TABLES[:8])
-    kept = store.current("bronze", "results").location
-    half = os.path.join(store.root, "silver", "constructors", "v-stopped", "_temporary")
-    os.makedirs(half)
+    kept = store.version("bronze", "results")
+    store.write_version(refresh.build_table(store, "silver", "drivers").limit(0), "silver", "drivers")  # never published
     assert _counts(refresh.resume_refresh(spark, root, store)) == EXPECTED_COUNTS
-    assert store.current("bronze", "results").location == kept
+    assert store.version("bronze", "results") == kept
     # New landing data makes the stored bronze stale: a resume rebuilds it and its dependants.
     write_json_lines(os.path.join(root, "results", "c.json"), [session_record(rnd=3, driver="d2")])
     counts = _counts(refresh.resume_refresh(spark, root, store))
@@ -91,7 +90,7 @@ def test_partition_replacement_leaves_other_seasons_untouched(spark, workdir):
     store = _store(spark, workdir, "pr")
     df = spark.createDataFrame([(1, 2000), (2, 2001), (3, 2002)], "v int, season int")
     store.overwrite(df, "gold", "t", partition_by="season")
-    untouched = set(spark.table(store.qualified("gold", "t")).filter("season = 2000")
+    untouched = set(store.table("gold", "t").filter("season = 2000")
                     .select(F.input_file_name()).distinct().collect())
     store.replace_partitions(spark.createDataFrame([(20, 2001), (30, 2003)], "v int, season int"),
                              "gold", "t", "season", [2001, 2002, 2003])
@@ -99,9 +98,72 @@ def test_partition_replacement_leaves_other_seasons_untouched(spark, workdir):
     assert rows == [(1, 2000), (20, 2001), (30, 2003)]
     assert set(store.table("gold", "t").filter("season = 2000")
                .select(F.input_file_name()).distinct().collect()) == untouched
-    # A new catalog namespace rebuilds the same table from the journal.
-    again = TableStore(spark, store.root, prefix="pr2")
-    assert sorted(tuple(r) for r in again.table("gold", "t").collect()) == rows
+
+
+def test_a_partition_can_be_replaced_from_its_own_rows(spark, workdir):
+    store = _store(spark, workdir, "po")
+    store.overwrite(spark.createDataFrame([(1, 2000), (2, 2001)], "v int, season int"), "gold", "t", partition_by="season")
+    doubled = store.table("gold", "t").where("season = 2001").selectExpr("v * 2 as v", "season")
+    store.replace_partitions(doubled, "gold", "t", "season", [2001])
+    assert sorted(map(tuple, store.table("gold", "t").collect())) == [(1, 2000), (4, 2001)]
+
+
+def test_whole_tables_are_replaced_in_one_step(spark, workdir):
+    """Rows, columns and types may all change; a reader that has opened the old version keeps it."""
+    store = _store(spark, workdir, "ow")
+    store.overwrite(spark.range(3), "gold", "t", built_from="a")
+    opened = store.table("gold", "t")
+    version = store.write_version(spark.createDataFrame([("x", 1.5)], "name string, v double"), "gold", "t", built_from="b")
+    assert store.table("gold", "t").count() == 3 and store.built_from("gold", "t") == "a"
+    store.publish(version, "gold", "t")
+    assert [tuple(r) for r in store.table("gold", "t").collect()] == [("x", 1.5)]
+    assert store.built_from("gold", "t") == "b" and opened.count() == 3
+    assert [r.tableName for r in spark.sql("SHOW TABLES IN ow_gold").collect()] == ["t"]
+
+
+def test_reading_an_unpublished_table_fails(spark, workdir):
+    with pytest.raises(LookupError):
+        _store(spark, workdir, "no").table("gold", "t")
+
+
+def test_loads_record_their_audits(spark, workdir):
+    root = landing_area(os.path.join(workdir, "landing"), results={"results/a.json": [
+        session_record(driver="d1"), session_record(driver=None), session_record(season=2002, constructor=None)]})
+    store = _store(spark, workdir, "au")
+    refresh.full_refresh(spark, root, store)
+    assert sorted(tuple(r) for r in store.table("audit", "bronze_results").collect()) == [("results", 2001, 2), ("results", 2002, 1)]
+    assert tuple(store.table("audit", "silver_results").first()) == (3, 2, 1)
+
+
+def test_one_table_is_rebuilt_from_stored_tables_alone(spark, workdir):
+    root = landing_area(os.path.join(workdir, "landing"))
+    store = _store(spark, workdir, "tr")
+    refresh.full_refresh(spark, root, store)
+    before = {t: store.version(*t) for t in refresh.ALL_TABLES}
+    write_lines(os.path.join(root, "races.csv"), ["not,a,landing,file"])
+    got = refresh.table_rebuild(store, "silver", "results").collect()
+    assert {(r.layer, r.table_name): r.row_count for r in got} == EXPECTED_COUNTS
+    assert [(r.layer, r.table_name) for r in got if r.rebuilt] == [("silver", "results")]
+    assert [t for t in before if store.version(*t) != before[t]] == [("silver", "results")]
+    with pytest.raises(KeyError):
+        refresh.table_rebuild(store, "bronze", "results")
+
+
+def test_gold_tables_are_published_only_if_their_key_holds(spark, workdir):
+    """Circuit c1 stands twice in silver, with two names, so its race comes twice; a driver lacks an id."""
+    root = landing_area(os.path.join(workdir, "landing"))
+    store = _store(spark, workdir, "cg")
+    refresh.full_refresh(spark, root, store)
+    before = {name: store.version("gold", name) for name in refresh.GOLD_KEYS}
+    circuits, drivers = store.table("silver", "circuits"), store.table("silver", "drivers")
+    store.overwrite(circuits.unionByName(circuits.where("circuit_id = 'c1'").withColumn("circuit_name", F.lit("Other"))), "silver", "circuits")
+    store.overwrite(drivers.withColumn("driver_id", F.when(F.col("driver_id") != "d2", F.col("driver_id"))), "silver", "drivers")
+    got = {r.table_name: tuple(r)[1:] for r in refresh.checked_gold_refresh(store).collect()}
+    good = (0, 0, True)
+    assert got == {"dim_races": (0, 1, False), "ref_nationality_region": good, "dim_constructors": good,
+                   "dim_drivers": (1, 0, False), "results_sprints": good}
+    assert {name for name in before if store.version("gold", name) == before[name]} == {"dim_races", "dim_drivers"}
+    assert store.table("gold", "dim_races").count() == 2
 
 
 def test_merge_is_the_same_for_any_cutoff_and_idempotent(spark, workdir):

@@ -4,6 +4,7 @@ one shuffle per de-duplication and no Python in the core jobs."""
 import re
 
 from paddock import jobs
+from paddock.datasets import RESULTS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -19,24 +20,24 @@ def test_season_filter_reaches_both_scans(spark, small):
 
 
 def test_fact_scans_read_only_needed_columns(spark, small):
-    plan = _plan(jobs.results_sprints_fact(spark, small))
+    plan = _plan(jobs.fact(spark, small))
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         assert "url" not in schema and "landed_at" not in schema
 
 
 def test_lookup_is_broadcast(spark, small):
-    assert "BroadcastHashJoin" in _plan(jobs.dim_drivers(spark, small))
-    assert "BroadcastHashJoin" in _plan(jobs.dim_constructors(spark, small))
+    assert "BroadcastHashJoin" in _plan(jobs.drivers_dimension(spark, small))
+    assert "BroadcastHashJoin" in _plan(jobs.constructors_dimension(spark, small))
 
 
 def test_keyed_dedup_shuffles_once_after_a_partial_group_limit(spark, small):
-    plan = _plan(jobs.clean_results(spark, small))
+    plan = _plan(jobs.silver_table(spark, small, RESULTS))
     assert plan.count("Arguments: hashpartitioning") == 1
     assert "WindowGroupLimit" in plan
 
 
 def test_core_jobs_stay_in_the_jvm(spark, small):
-    for name in ("results_sprints_fact", "driver_season_standings", "race_classification_sheet",
+    for name in ("fact", "driver_season_standings", "race_classification_sheet",
                  "win_streaks", "fact_dimension_coverage", "duplicate_session_keys"):
         plan = _plan(getattr(jobs, name)(spark, small))
         assert not any(node in plan for node in PYTHON_NODES), name
