@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS, Dataset
-from paddock.plans import approx, audits, careers, gold, merge, models, network, racecraft, refresh, silver, standings
+from paddock.plans import (
+    approx, audits, careers, classification, gold, history, merge, models, network, racecraft, ratings, refresh, silver, standings,
+)
 from paddock.session import new_run_id, warehouse_dir
 from paddock.sources.lookup import nationality_region
 from paddock.sources.snapshot import bronze_from_snapshot, read_snapshot
@@ -358,6 +360,54 @@ def incremental_season_refresh(spark: SparkSession, tables_dir: str,
     return merge.read_fact(store)
 
 
+# ---- reports over delivered versions ----
+
+def delivered_versions(spark: SparkSession, tables_dir: str, dataset: Dataset) -> DataFrame:
+    """All delivered rows of race or sprint entries with a whole key."""
+    return merge.entry_versions(bronze_from_snapshot(spark, tables_dir, dataset, keep_arrival=True))
+
+
+def latest_entries(spark: SparkSession, tables_dir: str, dataset: Dataset) -> DataFrame:
+    """The latest version of each race or sprint entry."""
+    return merge.latest_versions(delivered_versions(spark, tables_dir, dataset))
+
+
+def entry_version_history(spark: SparkSession, tables_dir: str, cutoff: int | None = None) -> DataFrame:
+    """Every version of each result entry with the period in which it was current.
+
+    The history is stored from the deliveries up to ``cutoff`` (epoch microseconds; default the
+    median arrival) and then extended by the later ones; the result is the same for any cutoff.
+    """
+    versions = delivered_versions(spark, tables_dir, RESULTS)
+    cut = median_arrival(versions) if cutoff is None else cutoff
+    store = job_store(spark, "history")
+    history.store_history(store, versions.filter(_arrived_by(cut)))
+    history.extend_history(store, versions.filter(~_arrived_by(cut)))
+    return history.read_history(store)
+
+
+def corrections_effect_on_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's standings as first delivered and as they stand now."""
+    return history.corrections_effect(delivered_versions(spark, tables_dir, RESULTS), delivered_versions(spark, tables_dir, SPRINTS))
+
+
+def classification_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classification.classification_conflicts(latest_entries(spark, tables_dir, RESULTS), latest_entries(spark, tables_dir, SPRINTS))
+
+
+def title_clinch_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classification.title_clinch_round(latest_entries(spark, tables_dir, RESULTS), latest_entries(spark, tables_dir, SPRINTS))
+
+
+def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classification.circuit_lap_records(latest_entries(spark, tables_dir, RESULTS), read_snapshot(spark, tables_dir, RACES),
+                                              read_snapshot(spark, tables_dir, CIRCUITS))
+
+
+def driver_and_car_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.driver_and_car_ratings(ratings.race_scores(latest_entries(spark, tables_dir, RESULTS)))
+
+
 # ---- approximate aggregates, networks and models ----
 
 def approx_distinct_drivers_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:

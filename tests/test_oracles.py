@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paddock import jobs
-from paddock.plans import approx, audits, bronze, careers, gold, merge, racecraft, silver, standings
+from paddock.plans import approx, audits, bronze, careers, classification, gold, history, merge, racecraft, silver, standings
 from paddock.sources.lookup import nationality_region
 from paddock.streaming import upsert
 from tests.oracle import compare, duck_connection
@@ -56,6 +56,11 @@ PAIRS = {
     "merge_corrected_results": merge.MERGE_CORRECTED_RESULTS_SQL,
     "partitioned_fact_write": merge.PARTITIONED_FACT_WRITE_SQL,
     "incremental_season_refresh": merge.INCREMENTAL_SEASON_REFRESH_SQL,
+    "entry_version_history": history.ENTRY_VERSION_HISTORY_SQL,
+    "corrections_effect_on_standings": history.CORRECTIONS_EFFECT_SQL,
+    "classification_conflicts": classification.CLASSIFICATION_CONFLICTS_SQL,
+    "title_clinch_round": classification.TITLE_CLINCH_ROUND_SQL,
+    "circuit_lap_records": classification.CIRCUIT_LAP_RECORDS_SQL,
     "approx_heavy_constructors": approx.APPROX_HEAVY_CONSTRUCTORS_SQL,
 }
 
@@ -76,7 +81,9 @@ def test_job_matches_reference_sql(spark, small, duck_small, name):
                                   "driver_season_standings", "win_streaks",
                                   "merge_corrected_results", "incremental_season_refresh",
                                   "quarantine_null_key_sessions", "invalid_coordinates",
-                                  "teammate_head_to_head", "races_per_country"])
+                                  "teammate_head_to_head", "races_per_country", "entry_version_history",
+                                  "corrections_effect_on_standings", "classification_conflicts",
+                                  "title_clinch_round", "circuit_lap_records"])
 def test_odd_tables_match_reference_sql(spark, data_dir, name):
     odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) \
         else os.path.join(data_dir, "odd")
