@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs
@@ -54,9 +55,15 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder's URI, as tasks use them."""
     if "://" not in uri:
         uri = "file://" + uri.removeprefix("file:")
+    uri = re.sub("^s3[an]:", "s3:", uri)
     return fs.FileSystem.from_uri(uri)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """A stored list of files with about one to a partition, however short the list is."""
+    return files.repartition(max(1, files.count()))
+
+
 def join_small(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
                max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join a stored ``small`` side, broadcast only when its counted rows allow it.

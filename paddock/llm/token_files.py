@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch, open_folder
+from paddock.llm.scratch import Scratch, open_folder, spread
 from paddock.llm.tokens import tokenizer_path, word_encoder
 from paddock.llm.words import slices, texts_of
 
@@ -133,7 +133,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     first = last
 
     before = F.sum("ids").over(Window.orderBy("part")) - F.col("ids")
-    return (files.select("path", before.alias("before")).repartition(F.col("path"))
+    return (spread(files.select("path", before.alias("before")))
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
 
 

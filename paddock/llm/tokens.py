@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -24,6 +25,10 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in _PRINTABLE)}
 
 
+# Capitals that only form one letter with the mark behind them once they are lower-cased.
+LATE_LETTERS = re.compile(rb"[HJTWY]\xcc[\x88\x8a\x8c\xb1]")
+
+
 class WordEncoder:
     """Ids as little-endian unsigned 32-bit integers, for tokenizers that never join text across white space.
 
@@ -53,7 +58,8 @@ class WordEncoder:
         out, ends, plain, others = [b""] * len(words), [b""] * len(words), {}, {}
         for i, word in enumerate(words):
             text = word.decode()
-            if word[-1] in b".," and text[-2:-1].isalpha():  # a stop after a letter is always a token of its own
+            # A stop after a letter is always a token of its own. Some letters end in a mark once lower-cased.
+            if word[-1] in b".," and text[-2:-1].lower()[-1:].isalpha():
                 ends[i] = self.stops[word[-1]]
                 word, text = word[:-1], text[:-1]
             if word.isalpha():
@@ -84,7 +90,8 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without special tokens added."""
-        special = [i for i, text in enumerate(texts) if b"<" in text and any(x in text.lower() for x in self.special)]
+        special = [i for i, text in enumerate(texts) if b"<" in text and any(x in text.lower() for x in self.special)
+                   or b"\xcc" in text and LATE_LETTERS.search(text)]
         out = [b""] * len(texts)
         for block in word_blocks([b"" if i in special else x for i, x in enumerate(texts)] if special else texts, fold=True):
             if len(self.keys) > MAX_WORDS:

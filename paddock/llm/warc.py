@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch, open_folder
+from paddock.llm.scratch import Scratch, open_folder, spread
 
 CHUNK = 1 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -242,7 +242,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(
+    return spread(archives.select("path")).mapInArrow(
         read, "path string, start long, end long, fault string, headers map<string,string>, payload_bytes long, payload binary")
 
 
@@ -250,11 +250,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archives back and list what they hold.
 
     Null html is an empty payload. Pages that share the largest id of equal payloads are all stored in full.
+    Bytes that can't be read back fail the job, since it has written them itself.
     """
     folder = Scratch(spark, "archives").folder("warc")
     archives = Scratch(spark, "archive-list").keep("list", write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder))
     page = lambda name: F.try_to_number(F.regexp_extract(F.col("headers")[name], "^<urn:page:(-?[0-9]+)>$", 1), F.lit("S9999999999999999999")).cast("long")
-    return read_archives(archives, folder).where("fault is null").select(
+    sound = F.when(F.col("fault").isNull(), True).otherwise(F.raise_error(F.format_string("%s, bytes %d to %d: %s", "path", "start", "end", "fault")).cast("boolean"))
+    return read_archives(archives, folder).where(sound).select(
         page("warc-record-id").alias("page_id"), "payload_bytes",
         F.expr("substring(headers['warc-payload-digest'], 6)").alias("payload_digest"),
         F.col("headers")["warc-type"].alias("record_type"), page("warc-refers-to").alias("refers_to"))
