@@ -193,8 +193,8 @@ def test_only_passages_that_stand_elsewhere_are_removed(spark):
 def test_page_text_is_the_article():
     html = ('<header>top</header><nav><a href="/">menu</a></nav><article><h1>A &amp; B</h1><p>one<b>two</b><br>three</p>'
             '<div class="comments">no</div></article><footer>end</footer><script>x = "</p>"</script>')
-    assert page_templates.main_text(html, set(), set()) == "A & B onetwo three"
-    assert page_templates.main_text("", set(), set()) == ""
+    assert page_templates.main_text(html, set()) == "A & B onetwo three"
+    assert page_templates.main_text("", set()) == ""
 
 
 @pytest.mark.parametrize("start, end", [
@@ -205,13 +205,13 @@ def test_wrappers_do_not_hide_the_article(start, end, tag):
     html = (f'<body>{start}<div class="sidebar">aside</div><{tag}><p>The text of the page.</p></{tag}>'
             f'<div class="related"><article class="teaser">other</article></div>{end}<footer>{"end " * 50}</footer></body>')
     html = html if tag == "article" else html.replace('<article class="teaser">other</article>', "other")
-    assert page_templates.main_text(html, set(), set()) == "The text of the page."
+    assert page_templates.main_text(html, set()) == "The text of the page."
 
 
 def test_long_comments_stay_outside_the_article():
     comments = f'<div id="comments"><article class="comment">{"no " * 50}</article></div>'
     for html in (f"<article>yes{comments}</article>", f"<main><article>yes</article>{comments}</main>"):
-        assert page_templates.main_text(html, set(), set()) == "yes"
+        assert page_templates.main_text(html, set()) == "yes"
 
 
 def test_nearest_vectors_have_high_recall(spark):
