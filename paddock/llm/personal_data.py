@@ -29,7 +29,11 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![A-Za-z0-9_@.+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+(?![@.][A-Za-z0-9])"
+# Words that announce a secret right behind them.
+ANNOUNCED = r"password|passwd|passcode|pwd|pin|token|secret|key|login|ssn|passport|licence no|iban|account"
+# Strings with a digit, of eight characters or more, or of four or more where a word announces them.
+CANDIDATE = (r"(?<![A-Za-z0-9_@.+/-])(?=[A-Za-z_+/-]*+[0-9])(?:[A-Za-z0-9_+/-]{8,}+"
+             rf"|(?<=\b(?i:{ANNOUNCED})(?:\x20is)?\x20?[=:]?\x20?[\"']?)[A-Za-z0-9_+/-]{{4,7}}+(?![A-Za-z0-9_+/-]))(?![@.][A-Za-z0-9])")
 
 # Found beside the base spans: phone numbers without a country code, and house numbers with a street.
 NATIONAL = {
@@ -53,7 +57,7 @@ VALID = {
 LABELERS = {
     "pattern": r"""case when x.value rlike '^(AKIA[0-9A-Z]{16}|(?=[0-9]*[a-f])[0-9a-f]{16,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$' then 1
         when x.value rlike '^[0-9]{4}-[0-9]{2}(-[0-9]{2})?$|^[0-9/-]+$|^[A-Za-z]+-?[0-9]{1,4}$' then -1 else 0 end""",
-    "gazetteer": r"case when lower(x.context) rlike '(password|passwd|pwd|token|secret|key|login|ssn|passport|licence no|iban|account)\\W*$' then 1 else 0 end",
+    "gazetteer": rf"case when lower(x.context) rlike '({ANNOUNCED})( is)?\\W*$' then 1 else 0 end",
     "context": r"""case when x.context rlike '[=:]\\s*["\']?$' then 1 when x.context rlike '(?i)(page|version|chapter|model|in|since)\\s$' then -1 else 0 end""",
     "mixture": "case when x.switches >= 4 then 1 when x.switches <= 1 then -1 else 0 end",
 }
@@ -61,7 +65,8 @@ FEATURES = {
     "length": "least(int(log2(length(x.value))), 7)",
     "switches": "least(x.switches, 8)",
     "letters": "case when x.value rlike '^[0-9a-f]+$' then 0 when x.value rlike '^[0-9A-Z]+$' then 1 when x.value rlike '^[0-9+/-]+$' then 2 else 3 end",
-    "sign": r"""case when x.context rlike '["\'=:]$' then 1 when x.context rlike '[(/#]$' then 2 else 0 end""",
+    "announced": rf"case when lower(x.context) rlike '({ANNOUNCED})( is)?\\W*$' then 1 else 0 end",
+    "sign": r"""case when x.context rlike '["\'=:]\\s?$' then 1 when x.context rlike '[(/#]$' then 2 else 0 end""",
 }
 
 
@@ -69,16 +74,25 @@ def _text(name: str) -> str:
     return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+CONTEXT = 24
+RUN = 256  # lengths are summed by runs, so that many matches in one text take little more time each than few
+
+
 def matches(kind: str, pattern: str) -> str:
-    """SQL for all matches of a pattern in ``text`` as structs of kind, start, end and value, in code points.
+    """SQL for all matches of a pattern in ``text`` as structs of kind, start, value and the characters before, in code points.
 
     What lies between the matches gives their places.
     """
-    p = _text(pattern)
+    p, total = _text(pattern), "0, (a, g) -> a + g"
     return f"""case when text rlike {p} then
-        transform(array(struct(regexp_extract_all(text, {p}, 0) as found, transform(split(text, {p}, -1), s -> length(s)) as gaps)), m ->
-          transform(m.found, (v, i) -> struct('{kind}' as kind,
-            aggregate(slice(m.gaps, 1, i + 1), 0, (a, g) -> a + g) + aggregate(slice(m.found, 1, i), 0, (a, f) -> a + length(f)) as start, v as value)))[0]
+        transform(transform(transform(array(struct(regexp_extract_all(text, {p}, 0) as found,
+                transform(split(text, {p}, -1), s -> struct(length(s) as size, right(s, {CONTEXT}) as tail)) as gaps)),
+            m -> struct(m.found, m.gaps, transform(m.found, (v, i) -> m.gaps[i].size + length(v)) as steps)),
+            m -> struct(m.found, m.gaps, m.steps, transform(sequence(0, int(size(m.steps) div {RUN})),
+                r -> aggregate(slice(m.steps, r * {RUN} + 1, {RUN}), {total})) as runs)), m ->
+          transform(m.found, (v, i) -> struct('{kind}' as kind, m.gaps[i].size + aggregate(slice(m.runs, 1, int(i div {RUN})), {total})
+            + aggregate(slice(m.steps, int(i div {RUN}) * {RUN} + 1, i % {RUN}), {total}) as start, v as value,
+            right(concat(coalesce(get(m.found, i - 1), ''), m.gaps[i].tail), {CONTEXT}) as context)))[0]
         else array() end"""
 
 
@@ -96,9 +110,8 @@ def base_spans() -> Column:
 
 
 def _candidates() -> Column:
-    """Strings that may be personal, outside the base spans, with the 24 characters before them."""
-    found = f"""transform({matches(ADDED, CANDIDATE)}, x -> struct(x.start as start, x.value as value,
-        substring(text, greatest(x.start - 24, 0) + 1, least(x.start, 24)) as context,
+    """Strings that may be personal, outside the base spans, with the characters before them."""
+    found = f"""transform({matches(ADDED, CANDIDATE)}, x -> struct(x.start as start, x.value as value, x.context as context,
         regexp_count(x.value, '[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])') as switches))"""
     return F.expr(f"filter({found}, x -> not exists(base, b -> b.start < x.start + length(x.value) and b.end > x.start))")
 
@@ -187,11 +200,17 @@ def find_spans(docs: DataFrame, model: dict[str, dict[int, float]]) -> DataFrame
 
 
 def redacted() -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    return F.expr("""case when size(spans) = 0 then text else transform(array(aggregate(spans,
-        struct(0 as at, '' as out), (a, x) -> case when x.start >= a.at
-            then struct(x.end as at, concat(a.out, substring(text, a.at + 1, x.start - a.at), '[', x.kind, ']') as out)
-            else struct(greatest(a.at, x.end) as at, a.out as out) end)), a -> concat(a.out, substring(text, a.at + 1)))[0] end""")
+    """The text with each span replaced by its kind in brackets; overlapping spans become one.
+
+    Spans are in order. Runs of them are written apart, each with its part of the text, from where the spans before it end.
+    """
+    return F.expr(f"""case when size(spans) = 0 then text else transform(transform(array(transform(sequence(0, int((size(spans) - 1) div {RUN})),
+            r -> slice(spans, r * {RUN} + 1, {RUN}))), runs -> struct(runs, transform(runs, g -> array_max(transform(g, x -> x.end))) as ends)),
+        m -> concat(array_join(transform(transform(m.runs, (g, r) -> struct(g as spans, coalesce(array_max(slice(m.ends, 1, r)), 0) as at, m.ends[r] as end)),
+            g -> transform(array(substring(text, g.at + 1, greatest(g.end - g.at, 0))), part -> aggregate(g.spans, struct(g.at as at, '' as out), (a, x) ->
+                case when x.start >= a.at then struct(x.end as at, concat(a.out, substring(part, a.at - g.at + 1, x.start - a.at), '[', x.kind, ']') as out)
+                else struct(greatest(a.at, x.end) as at, a.out as out) end).out)[0]), ''),
+        substring(text, array_max(m.ends) + 1)))[0] end""")
 
 
 def joined(spans: str) -> str:

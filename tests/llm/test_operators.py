@@ -229,3 +229,43 @@ def test_repeated_ids_do_not_displace_equal_vectors(spark):
     rows = [(1, [1.0, 2.0])] * 30 + [(i, [1.0, 2.0]) for i in range(2, 6)] + [(i, [-1.0, -float(i)]) for i in range(10, 60)]
     got = vector_graph.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id = 5", 3).collect()
     assert sorted((r.rank, r.vec_id) for r in got) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_base_spans_equal_a_plain_search(spark):
+    """Leftmost matches of each kind over made-up texts of signs that often form one."""
+    pick = random.Random(5)
+    parts = ["a@b.c", "x_y@d-e.co.uk", "@", ".", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (784) 555-8120", "+12", "é", " ", "-", "7", "12",
+             "+", "(", "key=", "abc123"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(3000)] + [" ".join(f"a{i}@b.cd 10.0.0.{i % 300}" for i in range(700))]
+    luhn = lambda v: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(re.sub("[^0-9]", "", v)))) % 10 == 0
+    digits = lambda v: len(re.sub("[^0-9]", "", v))
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) < 256 for x in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= digits(v) <= 19 and luhn(v)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= digits(v) <= 15)}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in rows.withColumn("base", personal_data.base_spans()).collect():
+        want = sorted((m.start(), list(plain).index(k), k, m.end()) for k, (p, valid) in plain.items() for m in re.finditer(p, r.text) if valid(m[0]))
+        assert [(x.start, x.kind, x.end) for x in r.base] == [(a, k, b) for a, _, k, b in want], r.text
+
+
+def test_redaction_of_many_and_overlapping_spans(spark):
+    text = "".join(f"<{i}>é" for i in range(2000))
+    spans, at = [], 0
+    for i in range(2000):
+        size = len(f"<{i}>")
+        spans += [(at, "phone", at + size)] + ([(at + 1, "card", at + size + 1)] if i % 5 == 0 else [])
+        at += size + 1
+    rows = spark.createDataFrame([(text, spans), ("x", [])], "text string, spans array<struct<start: int, kind: string, end: int>>")
+    got = rows.select(personal_data.redacted().alias("out")).collect()
+    assert [r.out for r in got] == ["".join("[phone]" if i % 5 == 0 else "[phone]é" for i in range(2000)), "x"]
+
+
+def test_short_secrets_behind_the_words_that_announce_them(spark):
+    # Made-up credentials.
+    rng = random.Random(3)
+    secrets = [f"see api_key={''.join(rng.choices('0123456789abcdef', k=32))} and chapter{i} model x{i} in 2024-01-{i % 28 + 1:02d}" for i in range(300)]
+    model = personal_data.train_classifier(spark.createDataFrame([(t,) for t in secrets], "text string"))
+    texts = {"password: abc123 is set": "password: [secret] is set", "pwd=ab12": "pwd=[secret]", "route ab12 and chapter7": "route ab12 and chapter7"}
+    found = personal_data.find_spans(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    assert {r.text: r.out for r in found.select("text", personal_data.redacted().alias("out")).collect()} == texts
