@@ -146,9 +146,8 @@ def race_classification_sheet(fact: DataFrame, races: DataFrame, drivers: DataFr
     """Every race entry with race, driver and constructor names.
 
     Each lookup side is unique on its key, so no entry is dropped or repeated.
-    The constructor join is skewed (one team holds a large share of entries);
-    adaptive execution splits that partition when the lookup is too large to
-    broadcast.
+    The constructor join is skewed (one team holds a large share of entries):
+    where the lookup is too large to broadcast, that team's entries meet in one task.
     """
     entries = fact.filter(_race()).select(
         "season", "round", "driver_id", "constructor_id", "final_position",
