@@ -1,12 +1,12 @@
 """Personal data found by fixed patterns and by labelers whose votes are weighed without labels.
 
 Patterns for e-mail addresses, IP addresses, card and phone numbers give the base spans.
-Other strings with digits may be keys, passwords or document numbers. Labelers vote on
-each of them: patterns of known codes, a gazetteer of words that announce one, the
-signs before it, and its mix of letters and digits. Expectation-maximisation over the
-counts of all vote combinations estimates how reliable each labeler is; the resulting
-probabilities train a naive Bayes classifier over features of the string, which decides.
-National phone numbers and street addresses are told by their form, or by a word that announces them.
+Wider patterns propose more: phone numbers without a country code, street addresses, names of
+people, and strings that may be keys, passwords or document numbers. Labelers vote on each
+candidate: its form, a gazetteer, the words and signs before it, and the mix of its characters.
+For each kind, expectation-maximisation over the counts of all vote combinations estimates how
+often each labeler says what; the resulting probabilities train a naive Bayes classifier over
+features of the string, which decides.
 All work on texts is done by SQL functions; only tables of counts, bounded by the number
 of vote and feature values, reach the driver.
 """
@@ -15,9 +15,13 @@ from __future__ import annotations
 
 from math import exp, log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+def _text(name: str) -> str:
+    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 KINDS = ["email", "ip", "card", "phone"]
 ADDED = "secret"
 
@@ -35,13 +39,31 @@ ANNOUNCED = r"password|passwd|passcode|pwd|pin|token|secret|key|login|ssn|passpo
 CANDIDATE = (r"(?<![A-Za-z0-9_@.+/-])(?=[A-Za-z_+/-]*+[0-9])(?:[A-Za-z0-9_+/-]{8,}+"
              rf"|(?<=\b(?i:{ANNOUNCED})(?:\x20is)?\x20?[=:]?\x20?[\"']?)[A-Za-z0-9_+/-]{{4,7}}+(?![A-Za-z0-9_+/-]))(?![@.][A-Za-z0-9])")
 
-# Found beside the base spans: phone numbers without a country code, and house numbers with a street.
-NATIONAL = {
-    "phone": r"(?<![A-Za-z0-9_.+/-])(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)[\x20-]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[\x20.-][0-9]{4}(?![A-Za-z0-9_/-]|\.[0-9])"
-             r"|(?<![0-9])(?=[(0-9])(?<=\b(?i:phone|telephone|tel|call|fax|mobile|cell)(?:\x20(?:number|no|me|us))?(?:\x20(?:at|is|on))?[.:#]{0,2}\x20?)"
-             r"\(?[0-9]++(?:[\x20().-]{1,2}[0-9]++)*+",
-    "address": r"(?<![A-Za-z0-9_.,/-])[0-9]{1,5}[A-Za-z]?(?:\x20[A-Z][a-z]++){1,3}?\x20"
-               r"(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Court|Square)(?![A-Za-z])",
+STREETS = r"Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Ln|Drive|Court|Square"
+PHONE_WORDS = r"\b(?i:phone|telephone|tel|call|fax|mobile|cell)(?:\x20(?:number|no|me|us))?(?:\x20(?:at|is|on))?[.:#]{0,2}\x20?"
+# Three digits, three and four, perhaps behind a 1.
+NORTH_AMERICAN = r"(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)[\x20-]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[\x20.-][0-9]{4}"
+# Capitalised words that often stand before a name but aren't part of it.
+BEFORE_NAMES = "Mr|Mrs|Ms|Miss|Dr|Prof|Sir|Dear|Contact|Call|Ask|Email|From|By|With|And|The|Hello|Hi|Meet|When|But|If"
+# Common given names, in several languages.
+GIVEN_NAMES = """
+    Aisha Alexander Ali Alice Amanda Amy Ana Andrea Andrew Angela Anna Anne Antonio Barbara Benjamin Brian Carlos Carol Catherine Charles
+    Christina Christopher Claire Daniel David Deborah Diego Donald Edward Elena Elizabeth Emily Emma Eric Fatima Francesco Frank Gary George
+    Hannah Hans Helen Henry Hiroshi Ibrahim Ivan Jack Jacob James Jane Jason Jean Jennifer Jessica John Jonathan Jorge Jose Joseph Juan Julia
+    Karen Karl Kenneth Kevin Klaus Laura Lisa Lucas Luis Margaret Maria Marie Mark Martin Mary Matthew Michael Michelle Miguel Mohammed Nancy
+    Nicole Olga Oliver Pablo Patricia Patrick Paul Pedro Peter Philippe Pierre Priya Rachel Raj Rebecca Richard Robert Ruth Samuel Sandra Sarah
+    Sofia Stefan Stephen Steven Susan Thomas Timothy Victoria William Wolfgang Yuki
+""".split()
+
+CAPITALISED = r"\p{Lu}\p{Ll}+[\x20-]\p{Lu}"  # a text without this has no names
+# What may be personal beside the base spans. The labelers decide, so these match more than that.
+CANDIDATES = {
+    "phone": rf"(?=[(0-9])(?:(?<![A-Za-z0-9_.+/-]){NORTH_AMERICAN}(?![A-Za-z0-9_/-]|\.[0-9])"
+             rf"|(?<![0-9])(?<={PHONE_WORDS})\(?[0-9]++(?:[\x20().-]{{1,2}}[0-9]++)*+"
+             r"|(?<![A-Za-z0-9_.+/-])\(?0[0-9]{1,4}\)?(?:[\x20.-][0-9]{2,4}+){2,4}+(?![A-Za-z0-9_/-]|\.[0-9]))",
+    "address": rf"(?=[0-9])(?<![A-Za-z0-9_.,/-])[0-9]{{1,5}}[A-Za-z]?(?:(?:\x20[A-Z][a-z]++){{1,3}}?\x20(?:{STREETS})(?![A-Za-z])|(?:\x20[A-Z][a-z]++){{2,3}}+)",
+    "name": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}_@'-])(?!(?:{BEFORE_NAMES})\b)\p{{Lu}}\p{{Ll}}++(?:[\x20-]\p{{Lu}}(?:'\p{{Lu}})?\p{{Ll}}++){{1,2}}+(?![\p{{L}}\p{{N}}_@])",
+    ADDED: CANDIDATE,
 }
 
 VALID = {
@@ -53,25 +75,53 @@ VALID = {
     "phone": "length(regexp_replace(x.value, '[^0-9]', '')) between 9 and 15",
 }
 
-# Each labeler says 1 (personal), -1 (not) or 0 (nothing) about x.value, with the text before it in x.context.
+# Each labeler says 1 (personal), -1 (not) or 0 (nothing) about x.value of the kind x.kind, with the text before it in x.context.
 LABELERS = {
-    "pattern": r"""case when x.value rlike '^(AKIA[0-9A-Z]{16}|(?=[0-9]*[a-f])[0-9a-f]{16,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$' then 1
-        when x.value rlike '^[0-9]{4}-[0-9]{2}(-[0-9]{2})?$|^[0-9/-]+$|^[A-Za-z]+-?[0-9]{1,4}$' then -1 else 0 end""",
-    "gazetteer": rf"case when lower(x.context) rlike '({ANNOUNCED})( is)?\\W*$' then 1 else 0 end",
-    "context": r"""case when x.context rlike '[=:]\\s*["\']?$' then 1 when x.context rlike '(?i)(page|version|chapter|model|in|since)\\s$' then -1 else 0 end""",
-    "mixture": "case when x.switches >= 4 then 1 when x.switches <= 1 then -1 else 0 end",
+    "pattern": {
+        "phone": rf"""case when x.value rlike {_text(f'^{NORTH_AMERICAN}$')} then 1
+            when x.value rlike '^([0-9]{{4}}[.-][0-9]{{1,2}}[.-][0-9]{{1,2}}|[0-9]{{1,2}}[.-][0-9]{{1,2}}[.-][0-9]{{4}})$' then -1 else 0 end""",
+        "address": "case when x.value rlike '^(1[5-9]|20)[0-9]{2} ' then -1 else 0 end",  # more likely a year
+        "name": rf"case when x.value rlike '({STREETS}|University|Company|Institute|Museum|Prix|City|River|Park)$' then -1 else 0 end",
+        ADDED: r"""case when x.value rlike '^(AKIA[0-9A-Z]{16}|(?=[0-9]*[a-f])[0-9a-f]{16,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$' then 1
+            when x.value rlike '^[0-9]{4}-[0-9]{2}(-[0-9]{2})?$|^[0-9/-]+$|^[A-Za-z]+-?[0-9]{1,4}$' then -1 else 0 end""",
+    },
+    "gazetteer": {
+        "phone": f"case when x.context rlike {_text(PHONE_WORDS + '$')} then 1 else 0 end",
+        "address": f"case when x.value rlike ' ({STREETS})$' then 1 else -1 end",
+        "name": rf"case when x.value rlike '^({'|'.join(GIVEN_NAMES)})\\b' then 1 else -1 end",
+        ADDED: rf"case when lower(x.context) rlike '({ANNOUNCED})( is)?\\W*$' then 1 else 0 end",
+    },
+    "context": {
+        "phone": r"case when x.context rlike '(?i)(page|version|chapter|isbn|since|[$€£])\\s?$' then -1 when x.context rlike ':\\s?$' then 1 else 0 end",
+        "address": r"""case when x.context rlike '(?i)\\b(at|address|home|live|lives|moved to)\\W*$' then 1
+            when x.context rlike '(?i)\\b(the|in|since|until|of)\\s$' then -1 else 0 end""",
+        "name": r"""case when x.context rlike '(?i)\\b((mr|mrs|ms|miss|dr|prof)[.]?|(dear|name is|named|contact|ask|call|regards|signed|by|i am)[:,]?)\\s$' then 1
+            when x.context rlike '(?i)\\b(the|a|an|in|at)\\s$' then -1 else 0 end""",
+        ADDED: r"""case when x.context rlike '[=:]\\s*["\']?$' then 1 when x.context rlike '(?i)(page|version|chapter|model|in|since)\\s$' then -1 else 0 end""",
+    },
+    "mixture": {
+        "phone": "case when length(regexp_replace(x.value, '[^0-9]', '')) in (10, 11) then 1 else 0 end",
+        "address": "0",
+        "name": r"case when x.value rlike '\\b(\\w+)\\W\\1\\b' then -1 else 0 end",
+        ADDED: "case when x.switches >= 4 then 1 when x.switches <= 1 then -1 else 0 end",
+    },
 }
+LETTERS = "case when x.value rlike '^[0-9a-f]+$' then 0 when x.value rlike '^[0-9A-Z]+$' then 1 when x.value rlike '^[0-9+/-]+$' then 2 else 3 end"
+SIGN = r"""case when x.context rlike '["\'=:]\\s?$' then 1 when x.context rlike '[(/#]$' then 2 else 0 end"""
 FEATURES = {
-    "length": "least(int(log2(length(x.value))), 7)",
-    "switches": "least(x.switches, 8)",
-    "letters": "case when x.value rlike '^[0-9a-f]+$' then 0 when x.value rlike '^[0-9A-Z]+$' then 1 when x.value rlike '^[0-9+/-]+$' then 2 else 3 end",
-    "announced": rf"case when lower(x.context) rlike '({ANNOUNCED})( is)?\\W*$' then 1 else 0 end",
-    "sign": r"""case when x.context rlike '["\'=:]\\s?$' then 1 when x.context rlike '[(/#]$' then 2 else 0 end""",
+    "length": {k: "least(int(log2(length(x.value))), 7)" for k in CANDIDATES},
+    "switches": {ADDED: "least(x.switches, 8)"},
+    "letters": {ADDED: LETTERS},
+    "form": LABELERS["pattern"],
+    "announced": LABELERS["gazetteer"],
+    "before": {k: LABELERS["context"][k] for k in ("phone", "address", "name")},
+    "sign": {ADDED: SIGN},
 }
 
 
-def _text(name: str) -> str:
-    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _by_kind(values: dict[str, str]) -> str:
+    """SQL for the value of a labeler or feature, which is 0 for kinds that don't have it."""
+    return f"case x.kind {' '.join(f'when {_text(k)} then {v}' for k, v in values.items())} else 0 end"
 
 
 CONTEXT = 24
@@ -111,50 +161,53 @@ def base_spans() -> Column:
 
 def _candidates() -> Column:
     """Strings that may be personal, outside the base spans, with the characters before them."""
-    found = f"""transform({matches(ADDED, CANDIDATE)}, x -> struct(x.start as start, x.value as value, x.context as context,
-        regexp_count(x.value, '[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])') as switches))"""
-    return F.expr(f"filter({found}, x -> not exists(base, b -> b.start < x.start + length(x.value) and b.end > x.start))")
-
-
-def _national() -> Column:
-    """Spans of ``NATIONAL`` outside the base spans."""
-    phone = """length(regexp_replace(x.value, '[^0-9]', '')) between 7 and 15
-        and not x.value rlike '^([0-9]{4}[.-][0-9]{1,2}[.-][0-9]{1,2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4})$'"""
-    every = "concat({})".format(", ".join(_spans(matches(k, p), phone if k == "phone" else "true") for k, p in NATIONAL.items()))
-    return F.expr(f"case when text rlike '[0-9]' then filter({every}, x -> not exists(base, b -> b.start < x.end and b.end > x.start)) else array() end")
+    sized = "x.kind != 'phone' or length(regexp_replace(x.value, '[^0-9]', '')) between 7 and 15"
+    every = ", ".join(f"if(text rlike {_text(CAPITALISED if k == 'name' else '[0-9]')}, {matches(k, p)}, array())" for k, p in CANDIDATES.items())
+    return F.expr(f"""transform(filter(concat({every}), x -> ({sized}) and not exists(base, b -> b.start < x.start + length(x.value) and b.end > x.start)),
+        x -> struct(x.kind as kind, x.start as start, x.value as value, x.context as context,
+            if(x.kind = '{ADDED}', regexp_count(x.value, '[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])'), 0) as switches))""")
 
 
 def reliabilities(votes: list[tuple[tuple[int, ...], int]]) -> list[float]:
     """The probability that each combination of votes means personal data.
 
-    ``votes`` holds the combinations and how often each one occurs. The labelers' hit rates and the
-    share of personal strings are estimated in turn with the probabilities, until these are steady.
+    ``votes`` holds the combinations and how often each one occurs. How often each labeler votes for
+    and against, on personal strings and on others, is estimated in turn with the probabilities, until
+    these are steady. A labeler without a vote says nothing; what no labeler votes on is hardly personal. A few votes as the labelers intend them are
+    added to the counts, so that rare kinds are judged by what the labelers say.
     """
-    n = len(votes[0][0])
-    chance = [min(max(0.5 + 0.4 * sum(v) / max(1, sum(map(abs, v))), 0.05), 0.95) for v, _ in votes]
-    while True:
-        share = (1 + sum(c * k for c, (_, k) in zip(chance, votes))) / (2 + sum(k for _, k in votes))
-        right = []
-        for j in range(n):
-            said = [(c if v[j] > 0 else 1 - c, k) for c, (v, k) in zip(chance, votes) if v[j]]
-            right.append(min((4 + sum(c * k for c, k in said)) / (5 + sum(k for _, k in said)), 0.99))
-        new = []
-        for v, _ in votes:
-            odds = log(share / (1 - share)) + sum(x * log(r / (1 - r)) for x, r in zip(v, right))
-            new.append(1 / (1 + exp(-min(max(odds, -50), 50))))
+    chance = [min(max(0.3 + 0.4 * sum(v) / max(1, sum(map(abs, v))), 0.05), 0.95) for v, _ in votes]
+    for _ in range(1000):
+        yes, no = sum(c * k for c, (_, k) in zip(chance, votes)), sum((1 - c) * k for c, (_, k) in zip(chance, votes))
+        odds = [log((yes + 1) / (no + 1))] * len(votes)
+        for j in range(len(votes[0][0])):
+            weight = {0: 0.0}
+            for vote in (-1, 1):
+                own = [(c * k, (1 - c) * k) for c, (v, k) in zip(chance, votes) if v[j] == vote]
+                right, wrong = sum(x for x, _ in own) + 3 + 2 * vote, sum(x for _, x in own) + 3 - 2 * vote
+                weight[vote] = log(right / (yes + 10)) - log(wrong / (no + 10))
+            odds = [o + weight[v[j]] for o, (v, _) in zip(odds, votes)]
+        new = [1 / (1 + exp(-min(max(o, -50), 50))) if any(v) else 0.05 for o, (v, _) in zip(odds, votes)]
         if max(abs(a - b) for a, b in zip(new, chance)) < 1e-9:
-            return new
+            break
         chance = new
+    return chance
+
+
+Model = dict[str, dict[str, dict[int, float]]]
 
 
-def train_classifier(docs: DataFrame) -> dict[str, dict[int, float]]:
-    """Log-odds of each feature value, and of no feature under ``""``; empty if no text has a candidate."""
-    counts = (docs.select("text").where(F.col("text").rlike("[0-9]")).withColumn("base", base_spans())
-              .select(F.explode(_candidates()).alias("x"))
-              .groupBy(*(F.expr(e).alias(f"vote_{k}") for k, e in LABELERS.items()), *(F.expr(e).alias(k) for k, e in FEATURES.items()))
+def train_classifier(docs: DataFrame) -> Model:
+    """For each kind found, the log-odds of each feature value, and of no feature under ``""``."""
+    counts = (docs.select("text").withColumn("base", base_spans()).select(F.explode(_candidates()).alias("x"))
+              .groupBy("x.kind", *(F.expr(_by_kind(e)).alias(f"vote_{k}") for k, e in LABELERS.items()),
+                       *(F.expr(_by_kind(e)).alias(k) for k, e in FEATURES.items()))
               .count().collect())
-    if not counts:
-        return {}
+    return {kind: _weights([r for r in counts if r["kind"] == kind]) for kind in sorted({r["kind"] for r in counts})}
+
+
+def _weights(counts: list[Row]) -> dict[str, dict[int, float]]:
+    """Naive Bayes over the features, with the probabilities of the votes as labels."""
     votes: dict[tuple[int, ...], int] = {}
     for row in counts:
         key = tuple(row[f"vote_{k}"] for k in LABELERS)
@@ -174,29 +227,30 @@ def train_classifier(docs: DataFrame) -> dict[str, dict[int, float]]:
     return model
 
 
-def _is_personal(model: dict[str, dict[int, float]]) -> str:
-    terms = [f"case {FEATURES[k]} {' '.join(f'when {v} then {w!r}D' for v, w in sorted(values.items()))} else 0D end"
-             for k, values in model.items() if k]
-    return f"{model[''][0]!r}D + {' + '.join(terms)} > 0"
+def _is_personal(model: Model) -> str:
+    """SQL for the classifier's decision on ``x``; for a kind that it hasn't seen, most votes decide."""
+    def decided(kind: str, weights: dict[str, dict[int, float]]) -> str:
+        terms = [f"case {FEATURES[k][kind]} {' '.join(f'when {v} then {w!r}D' for v, w in sorted(values.items()))} else 0D end"
+                 for k, values in weights.items() if k and kind in FEATURES[k]]
+        return f"when '{kind}' then {weights[''][0]!r}D + {' + '.join(terms)} > 0"
+
+    most = " + ".join(f"({_by_kind(e)})" for e in LABELERS.values())
+    return f"case x.kind {' '.join(decided(k, w) for k, w in model.items())} else {most} > 0 end" if model else f"{most} > 0"
 
 
-def find_spans(docs: DataFrame, model: dict[str, dict[int, float]]) -> DataFrame:
+def find_spans(docs: DataFrame, model: Model) -> DataFrame:
     """Struct ``doc`` with the row as it is, its text, and arrays ``base`` and ``spans`` of start, kind and end.
 
-    A null text counts as empty and has no spans.
+    A null text counts as empty and has no spans. A secret that overlaps another added span is left out.
     """
     found = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text")).withColumn("base", base_spans())
-    found = found.withColumn("national", _national())
-    if model:
-        found = (found.withColumn("maybe", F.when(F.col("text").rlike("[0-9]"), _candidates()))
-                 .withColumn("added", F.expr(f"""concat(national, coalesce(transform(filter(maybe, x -> {_is_personal(model)}
-                        and not exists(national, b -> b.start < x.start + length(x.value) and b.end > x.start)),
-                    x -> struct(x.start as start, '{ADDED}' as kind, x.start + length(x.value) as end)), array()))""")).drop("maybe"))
-    else:
-        found = found.withColumn("added", F.col("national"))
+    found = found.withColumn("maybe", _candidates()).withColumn("added", F.expr(f"""transform(filter(maybe, x -> {_is_personal(model)}),
+        x -> struct(x.start as start, x.kind as kind, x.start + length(x.value) as end))"""))
+    found = found.withColumn("others", F.expr(f"filter(added, x -> x.kind != '{ADDED}')")).withColumn("added", F.expr(
+        f"filter(added, x -> x.kind != '{ADDED}' or not exists(others, b -> b.start < x.end and b.end > x.start))"))
     return found.withColumn("spans", F.expr("""case when size(added) = 0 then base else array_sort(concat(base, added),
         (a, b) -> case when a.start != b.start then a.start - b.start
-            else int(array_position(base, a) - array_position(base, b)) end) end""")).drop("added", "national")
+            else int(array_position(base, a) - array_position(base, b)) end) end""")).drop("maybe", "added", "others")
 
 
 def redacted() -> Column:

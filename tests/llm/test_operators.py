@@ -269,3 +269,19 @@ def test_short_secrets_behind_the_words_that_announce_them(spark):
     texts = {"password: abc123 is set": "password: [secret] is set", "pwd=ab12": "pwd=[secret]", "route ab12 and chapter7": "route ab12 and chapter7"}
     found = personal_data.find_spans(spark.createDataFrame([(t,) for t in texts], "text string"), model)
     assert {r.text: r.out for r in found.select("text", personal_data.redacted().alias("out")).collect()} == texts
+
+
+def test_labelers_tell_names_phones_and_addresses_from_other_text(spark):
+    # Made-up people and contact data.
+    rng = random.Random(5)
+    names, streets = ["Anna", "Peter", "Maria", "James"], ["Road", "Street", "Lane"]
+    texts = [f"Contact {rng.choice(names)} {rng.choice(['Kovar', 'Lindt', 'Abara'])} at {rng.randint(1, 99)} Old Mill {rng.choice(streets)}, "
+             f"call {rng.randint(200, 999)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}." for _ in range(30)]
+    texts += [f"the Grand Harbour was 0{rng.randint(10, 99)} {rng.randint(100, 999)} {rng.randint(100, 999)} in the {rng.randint(1900, 1999)} Winter Games"
+              for _ in range(300)]
+    model = personal_data.train_classifier(spark.createDataFrame([(t,) for t in texts], "text string"))
+    wanted = {"Contact Anna Berg at 7 High Street, call 555-223-4567.": "Contact [name] at [address], call [phone].",
+              "My name is Peter O'Neil": "My name is [name]",
+              "the Grand Harbour was 055 123 456 in the 1950 Winter Games": "the Grand Harbour was 055 123 456 in the 1950 Winter Games"}
+    found = personal_data.find_spans(spark.createDataFrame([(t,) for t in wanted], "text string"), model)
+    assert {r.text: r.out for r in found.select("text", personal_data.redacted().alias("out")).collect()} == wanted
