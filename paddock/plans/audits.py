@@ -151,39 +151,43 @@ def fact_dimension_coverage(fact: DataFrame, races: DataFrame, drivers: DataFram
                             constructors: DataFrame) -> DataFrame:
     """Fact rows per session type that find their race, driver and constructor.
 
-    One pass over the fact counts rows per race, per driver and per
-    constructor (grouping sets), so each lookup joins one row per key rather
-    than every entry of a busy driver or team, and the fact is built once.
+    One pass over the fact counts rows per race, per driver and per constructor
+    (grouping sets). The counts then meet the keys of all three lookups in a single join,
+    each under its own kind of key, so neither a busy driver or team nor the keys
+    that a grouping set leaves out gather in one task.
     """
     keys = ["session_type", "season", "round", "driver_id", "constructor_id"]
     counts = fact.groupingSets(
         [["session_type", "season", "round"], ["session_type", "driver_id"],
          ["session_type", "constructor_id"]], *keys,
     ).agg(F.count(F.lit(1)).alias("_n"),
-          F.grouping("season").alias("_by_driver_or_team"),
-          F.grouping("driver_id").alias("_not_driver"),
-          F.grouping("constructor_id").alias("_not_team"))
-    race_keys = distinct_keys(races.filter(keys_present(["season", "round"])),
-                              ["season", "round"], "_race")
-    driver_keys = distinct_keys(drivers.filter(F.col("driver_id").isNotNull()),
-                                ["driver_id"], "_driver")
-    team_keys = distinct_keys(constructors.filter(F.col("constructor_id").isNotNull()),
-                              ["constructor_id"], "_team")
-    by_race = F.col("_by_driver_or_team") == 0
-    by_driver = F.col("_not_driver") == 0
-    by_team = F.col("_not_team") == 0
+          F.when(F.grouping("season") == 0, "race").when(F.grouping("driver_id") == 0, "driver")
+          .otherwise("team").alias("_kind"))
+
+    def keyed(df, kind, key, part):
+        return df.select(F.lit(kind).alias("_kind"), F.col(key).cast("string").alias("_key"),
+                         part.cast("string").alias("_part"))
+
+    known = (keyed(races.filter(keys_present(["season", "round"])), "race", "season", F.col("round"))
+             .union(keyed(drivers, "driver", "driver_id", F.lit("")))
+             .union(keyed(constructors, "team", "constructor_id", F.lit("")))
+             .distinct().withColumn("_found", F.lit(True)))
+    is_race = F.col("_kind") == "race"
+    asked = counts.select(
+        "session_type", "_n", "_kind",
+        F.when(is_race, F.col("season").cast("string")).otherwise(
+            F.coalesce("driver_id", "constructor_id")).alias("_key"),
+        F.when(is_race, F.col("round").cast("string")).otherwise("").alias("_part"))
 
     def total(condition):
         return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0)).cast("long")
 
-    return (counts.join(race_keys, ["season", "round"], "left")
-            .join(driver_keys, ["driver_id"], "left")
-            .join(team_keys, ["constructor_id"], "left")
+    return (asked.join(known, ["_kind", "_key", "_part"], "left")
             .groupBy("session_type").agg(
-                total(by_race).alias("fact_rows"),
-                total(by_race & F.coalesce(F.col("_race"), F.lit(False))).alias("with_race"),
-                total(by_driver & F.coalesce(F.col("_driver"), F.lit(False))).alias("with_driver"),
-                total(by_team & F.coalesce(F.col("_team"), F.lit(False))).alias("with_constructor")))
+                total(is_race).alias("fact_rows"),
+                total(is_race & F.col("_found")).alias("with_race"),
+                total((F.col("_kind") == "driver") & F.col("_found")).alias("with_driver"),
+                total((F.col("_kind") == "team") & F.col("_found")).alias("with_constructor")))
 
 
 def races_without_results(races: DataFrame, fact: DataFrame) -> DataFrame:

@@ -46,3 +46,13 @@ def test_core_jobs_stay_in_the_jvm(spark, small):
 def test_top_drivers_uses_a_distributed_top_k_cut(spark, small):
     plan = _plan(jobs.top_drivers_by_wins(spark, small))
     assert "TakeOrderedAndProject" in plan or "Subquery" in plan
+
+
+def test_coverage_joins_all_lookups_at_once(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.fact_dimension_coverage(spark, small)).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = re.findall(r"Left keys \[\d+\]: \[([^\]]*_kind[^\]]*)\]", plan)
+    assert len(joins) == 1
