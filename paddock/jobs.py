@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.datasets import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS, Dataset
+from paddock.datasets import ALL, CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS, Dataset
 from paddock.plans import (
-    approx, audits, careers, classification, gold, history, merge, models, network, racecraft, ratings, refresh, silver, standings,
+    approx, audits, careers, classification, gold, history, identities, merge, models, network, profile, racecraft, ratings, refresh,
+    silver, standings,
 )
 from paddock.session import new_run_id, warehouse_dir
 from paddock.sources.lookup import nationality_region
@@ -408,6 +409,24 @@ def driver_and_car_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.driver_and_car_ratings(ratings.race_scores(latest_entries(spark, tables_dir, RESULTS)))
 
 
+def form_known_before_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.form_known_before_race(delivered_versions(spark, tables_dir, RESULTS))
+
+
+def record_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return careers.record_progression(latest_entries(spark, tables_dir, RESULTS))
+
+
+# ---- raw datasets ----
+
+def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.landing_profile({dataset.name: read_snapshot(spark, tables_dir, dataset) for dataset in ALL})
+
+
+def driver_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identities.driver_identities(read_snapshot(spark, tables_dir, DRIVERS))
+
+
 # ---- approximate aggregates, networks and models ----
 
 def approx_distinct_drivers_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.datasets import RACE
 from paddock.plans.gold import DIM_CONSTRUCTORS_SQL, DIM_DRIVERS_SQL, RESULTS_SPRINTS_FACT_SQL
+from paddock.plans.merge import MERGE_CORRECTED_RESULTS_SQL
 from paddock.plans.silver import SILVER_RESULTS_SQL
 
 
@@ -124,6 +125,25 @@ def win_streaks(fact: DataFrame) -> DataFrame:
                     F.col("best.start.season").alias("start_season"), F.col("best.start.round").alias("start_round")))
 
 
+def record_progression(entries: DataFrame) -> DataFrame:
+    """Who first brought the all-time record of race entries, podiums and wins to each number, and in which race.
+
+    Takes one row for each race entry. A driver gains at most one of each in a race, so a number is a record
+    in the first race after which anyone has it; all who reach it there are listed.
+    """
+    races = entries.groupBy("driver_id", "season", "round").agg(
+        F.lit(True).alias("entries"), F.bool_or(F.col("final_position").between(1, 3)).alias("podiums"),
+        F.bool_or(F.col("final_position") == 1).alias("wins"))
+    so_far = Window.partitionBy("driver_id").orderBy("season", "round")
+    gained = ("entries", "podiums", "wins")
+    counts = races.select("driver_id", "season", "round", *(  # NULL where the race added nothing
+        F.when(F.col(c), F.count_if(F.col(c)).over(so_far)).alias(c) for c in gained))
+    reached = counts.unpivot(["driver_id", "season", "round"], list(gained), "record", "record_count").where("record_count is not null")
+    first = F.rank().over(Window.partitionBy("record", "record_count").orderBy("season", "round"))
+    return (reached.withColumn("nth", first).where("nth = 1")
+            .select("record", "record_count", "driver_id", "season", "round"))
+
+
 # ---- reference SQL (DuckDB, over the landing tables) ----
 
 _FACT = f"fact AS ({RESULTS_SPRINTS_FACT_SQL})"
@@ -207,3 +227,16 @@ FROM picked p JOIN (SELECT driver_id, run, season, round,
                     FROM wins) w
   ON p.driver_id = w.driver_id AND p.run = w.run AND w.k = 1
 WHERE p.pick = 1"""
+
+RECORD_PROGRESSION_SQL = f"""
+WITH races AS (
+  SELECT driver_id, season, round, 1 AS entries, max(CASE WHEN final_position BETWEEN 1 AND 3 THEN 1 ELSE 0 END) AS podiums,
+         max(CASE WHEN final_position = 1 THEN 1 ELSE 0 END) AS wins
+  FROM ({MERGE_CORRECTED_RESULTS_SQL}) GROUP BY driver_id, season, round),
+careers AS (
+  SELECT record, driver_id, season, round, CAST(sum(gained) OVER (PARTITION BY record, driver_id ORDER BY season, round) AS BIGINT) AS record_count
+  FROM (UNPIVOT races ON entries, podiums, wins INTO NAME record VALUE gained))
+SELECT record, record_count, driver_id, season, round FROM (
+  SELECT *, max(record_count) OVER (PARTITION BY record ORDER BY season, round GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM careers)
+WHERE record_count > coalesce(before, 0)"""

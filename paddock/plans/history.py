@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.datasets import SESSION_KEY
 from paddock.functions.columns import title_case
 from paddock.operators.cleaning import keep_first
-from paddock.plans.merge import TIE_BREAKS, TIE_COLUMNS, seasons_in, tie_order
+from paddock.plans.merge import MERGE_CORRECTED_RESULTS_SQL, TIE_BREAKS, TIE_COLUMNS, latest_order, seasons_in, tie_order
 from paddock.plans.sqltext import nulls_last, title_case_sql
 from paddock.sources.store import TableStore
 
@@ -82,6 +82,44 @@ def corrections_effect(results: DataFrame, sprints: DataFrame) -> DataFrame:
     return both.withColumns({f"{c}_standing": rank for c, rank in standing.items()})
 
 
+MEASURES = ("entries", "wins", "points")
+
+
+def record_changes(versions: DataFrame) -> DataFrame:
+    """What each delivery added to the entries, wins and points known of an entry, less what it took back (``at``: epoch microseconds)."""
+    by_time = Window.partitionBy(*SESSION_KEY).orderBy("landed_at")
+    known = {"entries": F.lit(1).cast("long"), "wins": F.coalesce((F.col("final_position") == 1).cast("long"), F.lit(0)),
+             "points": F.coalesce(F.col("points").cast("double"), F.lit(0.0))}
+    current = keep_first(versions, (*SESSION_KEY, "landed_at"), tie_order()).withColumns(known)
+    return current.select("driver_id", "constructor_id", F.unix_micros("landed_at").alias("at"),
+                          *((F.col(c) - F.coalesce(F.lag(c).over(by_time), F.lit(0))).alias(c) for c in MEASURES))
+
+
+def records_before(changes: DataFrame, moments: DataFrame, who: str, prefix: str) -> DataFrame:
+    """The record of ``who`` known just before each of ``moments`` (``who, at``).
+
+    Changes are summed for each landing time first, so a busy constructor has no more rows here than there are deliveries.
+    """
+    steps = changes.groupBy(who, "at").agg(*(F.sum(c).alias(c) for c in MEASURES), F.lit(False).alias("asked"))
+    asked = moments.select(who, "at").distinct().withColumns({**{c: F.lit(0) for c in MEASURES}, "asked": F.lit(True)})
+    before = Window.partitionBy(who).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    sums = {f"{prefix}_{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in MEASURES}
+    return steps.unionByName(asked).withColumns(sums).where("asked").select(who, "at", *sums)
+
+
+def form_known_before_race(versions: DataFrame) -> DataFrame:
+    """Per entry, the record of its driver and of its constructor as it was known when the race day began (00:00 UTC).
+
+    A result corrected later counts as it stood then. Entries without a race date have no record (NULL).
+    """
+    day = F.unix_date("race_date").cast("long") * 86_400_000_000
+    entries = keep_first(versions, SESSION_KEY, latest_order()).select(*SESSION_KEY, day.alias("at"))
+    changes, dated = record_changes(versions), entries.where("at is not null")
+    for who, prefix in (("driver_id", "driver"), ("constructor_id", "constructor")):
+        entries = entries.join(records_before(changes, dated, who, prefix), [who, "at"], "left")
+    return entries.select(*SESSION_KEY, *(f"{prefix}_{c}" for prefix in ("driver", "constructor") for c in MEASURES))
+
+
 # ---- reference SQL (DuckDB, over the landing tables) ----
 
 _KEY_SQL = "driver_id, season, constructor_id, round"
@@ -125,3 +163,25 @@ SELECT f.season, f.driver_id, f.points AS first_points, l.points AS latest_point
        CAST(rank() OVER (PARTITION BY f.season ORDER BY f.points DESC) AS INTEGER) AS first_standing,
        CAST(rank() OVER (PARTITION BY f.season ORDER BY l.points DESC) AS INTEGER) AS latest_standing
 FROM ({_totals_sql('ASC')}) f JOIN ({_totals_sql('DESC')}) l ON f.season = l.season AND f.driver_id = l.driver_id"""
+
+
+def _known_sql(who: str) -> str:
+    return f"""
+SELECT day, {who}, count(*) AS entries, count(*) FILTER (WHERE position = 1) AS wins, coalesce(CAST(sum(points) AS DOUBLE), 0) AS points
+FROM known GROUP BY day, {who}"""
+
+
+FORM_KNOWN_BEFORE_RACE_SQL = f"""
+WITH latest AS ({MERGE_CORRECTED_RESULTS_SQL}),
+known AS (
+  SELECT d.day, r.* FROM (SELECT DISTINCT race_date AS day FROM latest WHERE race_date IS NOT NULL) d
+  JOIN landing_results r ON r.landed_at < CAST(d.day AS TIMESTAMPTZ)
+  WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL AND driverId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY d.day, driverId, season, constructorId, round
+                             ORDER BY landed_at DESC NULLS LAST, {nulls_last(TIE_BREAKS)}) = 1),
+drivers AS ({_known_sql('driverId')}), teams AS ({_known_sql('constructorId')})
+SELECT driver_id, season, constructor_id, round,
+       {', '.join(f"CASE WHEN race_date IS NOT NULL THEN coalesce({side}.{c}, 0) END AS {name}_{c}"
+                  for side, name in (('d', 'driver'), ('t', 'constructor')) for c in MEASURES)}
+FROM latest l LEFT JOIN drivers d ON d.day = race_date AND d.driverId = driver_id
+LEFT JOIN teams t ON t.day = race_date AND t.constructorId = constructor_id"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paddock import jobs
-from paddock.plans import approx, audits, bronze, careers, classification, gold, history, merge, racecraft, silver, standings
+from paddock.plans import approx, audits, bronze, careers, classification, gold, history, merge, profile, racecraft, silver, standings
 from paddock.sources.lookup import nationality_region
 from paddock.streaming import upsert
 from tests.oracle import compare, duck_connection
@@ -61,6 +61,8 @@ PAIRS = {
     "classification_conflicts": classification.CLASSIFICATION_CONFLICTS_SQL,
     "title_clinch_round": classification.TITLE_CLINCH_ROUND_SQL,
     "circuit_lap_records": classification.CIRCUIT_LAP_RECORDS_SQL,
+    "form_known_before_race": history.FORM_KNOWN_BEFORE_RACE_SQL,
+    "record_progression": careers.RECORD_PROGRESSION_SQL,
     "approx_heavy_constructors": approx.APPROX_HEAVY_CONSTRUCTORS_SQL,
 }
 
@@ -83,7 +85,7 @@ def test_job_matches_reference_sql(spark, small, duck_small, name):
                                   "quarantine_null_key_sessions", "invalid_coordinates",
                                   "teammate_head_to_head", "races_per_country", "entry_version_history",
                                   "corrections_effect_on_standings", "classification_conflicts",
-                                  "title_clinch_round", "circuit_lap_records"])
+                                  "title_clinch_round", "circuit_lap_records", "record_progression"])
 def test_odd_tables_match_reference_sql(spark, data_dir, name):
     odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) \
         else os.path.join(data_dir, "odd")
@@ -99,5 +101,14 @@ def test_live_standings_sql_agrees_with_batch_merge(spark, small, duck_small):
     assert err is None, err
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_landing_profile_matches_reference_sql(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    if not os.path.isdir(folder):
+        pytest.skip("no table set with odd rows next to the scale-factor folders")
+    err = compare(jobs.landing_profile(spark, folder).drop("top_value"), duck_connection(folder), profile.LANDING_PROFILE_COUNTS_SQL)
+    assert err is None, err
+
+
 def test_nationality_lookup_matches_reference_sql(spark, duck_small):
     assert compare(nationality_region(spark), duck_small, gold.NATIONALITY_REGION_LOOKUP_SQL) is None
