@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.datasets import RACE
+from paddock.session import checkpoint_dir
 
 KEY = ("driver_id", "season", "constructor_id", "round")
 SMOOTHING = 20.0  # pseudo-entries pulling a short record toward the overall rate
@@ -49,9 +50,12 @@ def _season_records(races: DataFrame, who: str) -> DataFrame:
 def entry_features(fact: DataFrame, last_training_season: int = 2015) -> tuple[DataFrame, list[str]]:
     """Race entries with pre-race features; returns the frame and feature names.
 
-    Usual rates, which stand in for short records, come from the training seasons only.
+    Usual rates, which stand in for short records, come from the training seasons only. The few
+    columns of the fact that features need are kept once, since rates, records and entries all read them.
     """
-    races = fact.filter(F.col("session_type") == RACE)
+    checkpoint_dir(fact.sparkSession)
+    races = fact.filter(F.col("session_type") == RACE).select(
+        *KEY, "grid_position", "final_position", "final_position_text", "is_podium").checkpoint()
     base = races.filter(F.col("season") <= last_training_season).agg(F.avg(F.col("is_podium").cast("double")).alias("p"),
                      F.avg(_retired().cast("double")).alias("r"))
     podium_rate, dnf_rate = (F.lit(x if x is not None else 0.0) for x in base.first())
@@ -82,8 +86,15 @@ def entry_features(fact: DataFrame, last_training_season: int = 2015) -> tuple[D
     return df.withColumns(filled), list(cols)
 
 
-def _fit_and_score(train: DataFrame, scored: DataFrame, features: list[str], label: str,
-                   output: str) -> DataFrame:
+def _fit_and_score(labelled: DataFrame, features: list[str], label: str, output: str,
+                   last_training_season: int, first_scored: int, last_scored: int) -> DataFrame:
+    """Fit on the ``labelled`` entries of the training seasons and score those of the scored ones.
+
+    The features are kept once, so that fitting passes don't rebuild them.
+    """
+    kept = labelled.select(*KEY, "grid_position", label, *features).checkpoint()
+    train = kept.filter(F.col("season") <= last_training_season)
+    scored = kept.filter(F.col("season").between(first_scored, last_scored) & F.col("grid_position").isNotNull())
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100,
@@ -99,10 +110,7 @@ def podium_classifier(fact: DataFrame, last_training_season: int = 2015,
     entries, features = entry_features(fact, last_training_season)
     labelled = entries.filter(F.col("is_podium").isNotNull()) \
         .withColumn("label", F.col("is_podium").cast("double"))
-    train = labelled.filter(F.col("season") <= last_training_season)
-    scored = labelled.filter(F.col("season").between(first_scored, last_scored)
-                             & F.col("grid_position").isNotNull())
-    return _fit_and_score(train, scored, features, "label", "podium_probability")
+    return _fit_and_score(labelled, features, "label", "podium_probability", last_training_season, first_scored, last_scored)
 
 
 def dnf_classifier(fact: DataFrame, last_training_season: int = 2015,
@@ -110,10 +118,7 @@ def dnf_classifier(fact: DataFrame, last_training_season: int = 2015,
     """Chance that a race entry retires ('R'), trained on older seasons."""
     entries, features = entry_features(fact, last_training_season)
     labelled = entries.withColumn("label", _retired().cast("double"))
-    train = labelled.filter(F.col("season") <= last_training_season)
-    scored = labelled.filter(F.col("season").between(first_scored, last_scored)
-                             & F.col("grid_position").isNotNull())
-    return _fit_and_score(train, scored, features, "label", "dnf_probability")
+    return _fit_and_score(labelled, features, "label", "dnf_probability", last_training_season, first_scored, last_scored)
 
 
 PROFILE = ("seasons", "entries", "win_rate", "podium_rate", "points_per_entry", "dnf_rate",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.datasets import RACE
 from paddock.functions.columns import trimmed_lower
+from paddock.operators.joins import spread_lookup
 from paddock.plans.gold import (
     DIM_CONSTRUCTORS_SQL,
     DIM_DRIVERS_SQL,
@@ -146,18 +147,16 @@ def race_classification_sheet(fact: DataFrame, races: DataFrame, drivers: DataFr
     """Every race entry with race, driver and constructor names.
 
     Each lookup side is unique on its key, so no entry is dropped or repeated.
-    The constructor join is skewed (one team holds a large share of entries):
-    where the lookup is too large to broadcast, that team's entries meet in one task.
+    One constructor holds a large share of entries, so its entries are spread over several tasks.
     """
     entries = fact.filter(_race()).select(
         "season", "round", "driver_id", "constructor_id", "final_position",
         "final_position_text", "points", "status")
-    return (entries
-            .join(races.select("season", "round", "race_name", "race_date"),
-                  ["season", "round"], "left")
-            .join(drivers.select("driver_id", "driver_name"), "driver_id", "left")
-            .join(constructors.select("constructor_id", "constructor_name"),
-                  "constructor_id", "left")
+    named = (entries
+             .join(races.select("season", "round", "race_name", "race_date"),
+                   ["season", "round"], "left")
+             .join(drivers.select("driver_id", "driver_name"), "driver_id", "left"))
+    return (spread_lookup(named, constructors, "constructor_id", ["constructor_name"])
             .select("season", "round", "race_name", "race_date", "driver_id", "driver_name",
                     "constructor_id", "constructor_name", "final_position",
                     "final_position_text", "points", "status"))

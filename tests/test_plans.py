@@ -3,8 +3,11 @@ one shuffle per de-duplication and no Python in the core jobs."""
 
 import re
 
+from pyspark.sql import functions as F
+
 from paddock import jobs
 from paddock.datasets import RESULTS
+from paddock.operators.joins import spread_lookup
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -56,3 +59,20 @@ def test_coverage_joins_all_lookups_at_once(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = re.findall(r"Left keys \[\d+\]: \[([^\]]*_kind[^\]]*)\]", plan)
     assert len(joins) == 1
+
+
+def test_busy_key_is_spread_over_tasks(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") > 9, "busy").otherwise(F.col("id").cast("string")).alias("team"))
+    names = spark.createDataFrame([("busy", "Busy Racing"), ("1", "One Racing")], "team string, name string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = spread_lookup(rows, names, "team", ["name"]).withColumn("task", F.spark_partition_id())
+        found = joined.groupBy("name").agg(F.count("*"), F.countDistinct("task")).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    counts = {name: (n, tasks) for name, n, tasks in found}
+    assert counts["Busy Racing"][0] == 3990 and counts["Busy Racing"][1] > 4
+    assert counts["One Racing"][0] == 1 and counts[None][0] == 9
