@@ -6,13 +6,15 @@ import re
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.session import checkpoint_dir
 
-# Rows up to which a side of a join may be broadcast, once it has been counted.
+# Rows and bytes up to which a side of a join may be broadcast, once it has been measured.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 
 class Scratch:
@@ -64,12 +66,39 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(max(1, files.count()))
 
 
-def join_small(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "left",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a stored ``small`` side, broadcast only when its counted rows allow it.
+def fixed_width(kind: T.DataType) -> int | None:
+    """About how many bytes each value of a type takes in memory; None if that varies."""
+    if isinstance(kind, T.StructType):
+        widths = [fixed_width(field.dataType) for field in kind.fields]
+        return None if None in widths else 8 + sum(widths)
+    return None if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType)) else 8
 
-    Beyond the limit it is an ordinary join, whose hot keys adaptive execution splits.
+
+def width_of(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    width = fixed_width(kind)
+    if width is not None:
+        return F.lit(width)
+    if isinstance(kind, T.StructType):
+        return sum((width_of(value[field.name], field.dataType) for field in kind.fields), F.lit(8))
+    if isinstance(kind, T.ArrayType):
+        each = fixed_width(kind.elementType)
+        total = F.size(value) * each if each else F.aggregate(
+            value, F.lit(0).cast("long"), lambda total, x: total + width_of(x, kind.elementType).cast("long"))
+        return F.lit(16) + F.when(value.isNotNull(), total).otherwise(0)
+    return F.lit(16) + F.coalesce(F.octet_length(value), F.lit(0))
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether a stored table may be broadcast, by its measured rows and bytes."""
+    width = sum((width_of(F.col(f"`{field.name}`"), field.dataType) for field in df.schema.fields), F.lit(0))
+    rows, size = df.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
+
+
+def join_small(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Join a stored ``small`` side, broadcast only when its measured size allows it.
+
+    Beyond the limits it is an ordinary join, whose hot keys adaptive execution splits.
     """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return large.join(small, on, how)
+    return large.join(F.broadcast(small) if is_small(small) else small, on, how)

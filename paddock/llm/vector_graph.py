@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from paddock.llm.scratch import Scratch, join_small, open_folder
 
-SHARD = 8192  # vectors in a graph, on average
+SHARD = 8192  # vectors in the smallest graphs, on average
+SHARD_BYTES = 1 << 28  # memory of the largest ones, which take a task some quarter of an hour
 DEGREE, BEAM, RELAX = 32, 64, 1.2
 BATCH = 512
 EXPAND = 4  # nodes that each step of a search opens
@@ -105,6 +106,11 @@ def build_graph(vectors: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndar
     return edges, entries
 
 
+def shard_size(rows: int, dimension: int) -> int:
+    """Vectors in a graph. It grows with the root of ``rows``, up to what a task can hold, so that queries don't meet ever more small graphs."""
+    return min(max(SHARD, int(32 * rows ** 0.5)), SHARD_BYTES // (12 * dimension + 16 * DEGREE))
+
+
 def nearest(vectors: DataFrame, wanted: str, k: int = 20) -> DataFrame:
     """The ``k`` nearest rows of each row that meets ``wanted``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -121,7 +127,8 @@ def nearest(vectors: DataFrame, wanted: str, k: int = 20) -> DataFrame:
     nth = F.dense_rank().over(Window.partitionBy("key").orderBy("vec_id"))
     distinct = scratch.keep("distinct", rows.withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("key").agg(
         F.first("embedding").alias("embedding"), F.array_sort(F.collect_set("vec_id")).alias("ids")))
-    shards = max(1, -(-distinct.count() // SHARD))
+    rows_held, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    shards = max(1, -(-rows_held // shard_size(rows_held, dimension)))
     folder = scratch.folder("graphs")
 
     def build(shard: tuple, own: pd.DataFrame) -> pd.DataFrame:

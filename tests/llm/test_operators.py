@@ -214,7 +214,10 @@ def test_long_comments_stay_outside_the_article():
         assert page_templates.main_text(html, set()) == "yes"
 
 
-def test_nearest_vectors_have_high_recall(spark):
+@pytest.mark.parametrize("size", [None, 300])
+def test_nearest_vectors_have_high_recall(spark, monkeypatch, size):
+    if size:  # several graphs
+        monkeypatch.setattr(vector_graph, "shard_size", lambda rows, dimension: size)
     points = np.random.default_rng(0).normal(size=(1500, 16)).astype(np.float32)
     rows = [(i, x.tolist()) for i, x in enumerate(points)] + [(9000, None), (9020, [0.0] * 16), (9040, [math.nan] * 16)]
     got = {}
@@ -225,6 +228,12 @@ def test_nearest_vectors_have_high_recall(spark):
     assert len(got) == 75 and np.mean([len(got[i] & set(np.argsort(-scores[i])[:20].tolist())) / 20 for i in got]) >= 0.9
 
 
+def test_graphs_grow_with_the_table_up_to_what_a_task_holds():
+    sizes = [vector_graph.shard_size(10 ** n, 64) for n in range(3, 13)]
+    assert sizes == sorted(sizes) and sizes[0] == vector_graph.SHARD and sizes[6] > 8 * sizes[0]
+    assert sizes[-1] * 64 * 12 < vector_graph.SHARD_BYTES
+
+
 def test_repeated_ids_do_not_displace_equal_vectors(spark):
     rows = [(1, [1.0, 2.0])] * 30 + [(i, [1.0, 2.0]) for i in range(2, 6)] + [(i, [-1.0, -float(i)]) for i in range(10, 60)]
     got = vector_graph.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id = 5", 3).collect()
