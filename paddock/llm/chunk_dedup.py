@@ -156,7 +156,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 part.column("doc_id"), pa.array([x.decode() for x in text]), pa.array(n, pa.int64()), pa.array(again, pa.int64()),
                 pa.array(removed, pa.int64())], ["doc_id", "text", "n_chunks", "n_repeated", "n_removed"])
 
-    return join_small(rows, marks, ["id", "key"]).select("doc_id", "text", "marks").mapInArrow(
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    return rows.join(marks.hint("merge"), ["id", "key"], "left").select("doc_id", "text", "marks").mapInArrow(
         cleaned, f"doc_id {kind}, text string, n_chunks long, n_repeated long, n_removed long")
 
 
