@@ -65,6 +65,16 @@ def test_a_short_text_alone_has_one_shingle(spark, n):
     assert [tuple(r) for r in jaccard_join.jaccard_components(one).select("doc_id", "n_shingles", "component_id").collect()] == [(7, 1, 7)]
 
 
+def test_long_patterned_words_are_told_apart(spark):
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, " ".join([word] * 6)), (2, " ".join([other] * 6)), (3, " ".join([word] * 5 + [other])), (4, other.upper())],
+                                 "doc_id long, text string")
+    assert sorted(tuple(r) for r in jaccard_join.jaccard_components(docs).collect()) == [(1, 1, 1), (2, 1, 2), (3, 2, 3), (4, 1, 4)]
+
+
 def test_mixture_meets_targets_and_repeats(docs):
     rows = source_mixture.mix_sources(docs).collect()
     assert len(rows) == docs.count() and max(r.copies for r in rows) <= 3
