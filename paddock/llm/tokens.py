@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from paddock.llm.words import Block, word_blocks
 
 WORD_BPE = "word_bpe_49k.json"
-MAX_WORDS = 3_000_000  # words whose ids a worker remembers, in about 50 bytes each
+MAX_WORDS = 3_000_000  # words whose ids a worker remembers, in about 25 bytes each
+WORDS_AT_ONCE = 8_192  # while a word is encoded, it takes far more memory than its ids do
 
 
 def tokenizer_path(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -41,14 +42,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.plain = Tokenizer(self.tokenizer.model)  # for words that need no normalizing or splitting
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.kind = np.min_scalar_type(self.vocabulary - 1)
         self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.stops = {x: self._encode(self.tokenizer, [chr(x)])[0] for x in b".,"}
         self._forget()
 
     def _forget(self) -> None:
         self.keys = np.array([np.iinfo(np.uint64).max], dtype=np.uint64)
-        self.start, self.count = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
-        self.ids = np.zeros(0, dtype="<u4")
+        self.start, self.count = np.zeros(1, dtype=np.uint32), np.zeros(1, dtype=np.uint32)
+        self.ids = np.zeros(0, dtype=self.kind)
 
     def _encode(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -79,13 +81,15 @@ class WordEncoder:
         unique, sample, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
         new = self.keys[np.searchsorted(self.keys, unique)] != unique
         if new.any():
-            words = [block.data[a:b].lower() for a, b in zip(block.starts[sample[new]].tolist(), block.ends[sample[new]].tolist())]
-            ids = self.encode_words(words)
+            starts, ends, ids = block.starts[sample[new]], block.ends[sample[new]], []
+            for at in range(0, len(starts), WORDS_AT_ONCE):
+                places = zip(starts[at:at + WORDS_AT_ONCE].tolist(), ends[at:at + WORDS_AT_ONCE].tolist())
+                ids += self.encode_words([block.data[a:b].lower() for a, b in places])
             count = np.array([len(x) // 4 for x in ids])
             place, at = np.searchsorted(self.keys, unique[new]), len(self.ids) + np.cumsum(count) - count
             self.keys = np.insert(self.keys, place, unique[new])
             self.start, self.count = np.insert(self.start, place, at), np.insert(self.count, place, count)
-            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), dtype="<u4")])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), dtype="<u4").astype(self.kind)])
         return np.searchsorted(self.keys, unique)[inverse]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -97,9 +101,9 @@ class WordEncoder:
             if len(self.keys) > MAX_WORDS:
                 self._forget()
             slots = self._slots(block)
-            count = self.count[slots]
+            count = self.count[slots].astype(np.int64)
             ends = np.concatenate(([0], np.cumsum(count)))
-            ids = self.ids[np.repeat(self.start[slots] - ends[:-1], count) + np.arange(ends[-1])]
+            ids = self.ids[np.repeat(self.start[slots] - ends[:-1], count) + np.arange(ends[-1])].astype("<u4")
             cuts = ends[block.at].tolist()
             for i, (a, b) in enumerate(zip(cuts, cuts[1:]), block.first):
                 out[i] += ids[a:b].tobytes()
