@@ -1,7 +1,7 @@
 """Prepare a training corpus: filter, deduplicate, redact, mix and pack.
 
 Each stage takes what its predecessor kept, with the columns of ``documents``; the
-last one returns the packed pieces.
+last one returns the packed sequences, a row for each piece of a document.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the mix and give each piece its place in a sequence."""
-    return pack_documents(docs, tokenizer_path())
+    """Tokenize the mix and pack it: the rows of a sequence lie together, in order, with their token ids."""
+    return pack_documents(docs, tokenizer_path()).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch
+from paddock.llm.scratch import Scratch, join_small
 from paddock.llm.tokens import tokenizer_path, word_encoder
 from paddock.llm.words import slices, texts_of
 
@@ -169,6 +169,8 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY, groups: int =
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Stored ``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence of at most ``capacity`` ids."""
     counts = pieces.groupBy("length", "part").count()
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    counts = Scratch(pieces.sparkSession, "packing").keep("counts", counts.withColumn("before", before))
     lengths = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places, _ = packing_plan(lengths, capacity)
     keys = places[:, 0] << 44 | places[:, 1]
@@ -179,23 +181,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         nth = rank.to_numpy() - found[:, 1]
         return pd.DataFrame({"sequence_id": found[:, 3] + nth // found[:, 2], "offset": found[:, 4] + nth % found[:, 2] * length.to_numpy()})
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    return (pieces.join(counts.select("length", "part", before.alias("before")), ["length", "part"])
+    return (join_small(pieces, counts.drop("count"), ["length", "part"], "inner")
             .withColumn("at", place("length", F.col("before") + F.col("local"))).select("*", "at.*")
             .drop("at", "before", "part", "local"))
 
 
+PACKED = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each row of ``docs`` lies: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """Each piece of each row of ``docs`` with its place: ``PACKED`` and its token ``ids``, little-endian unsigned 32-bit integers.
 
-    Repeated rows are packed as often as they come; an empty table gives no pieces. The ids
-    themselves are in a scratch table, of which the checksum is taken.
+    Repeated rows are packed as often as they come; an empty table gives no pieces.
     """
     pieces = Scratch(docs.sparkSession, "packing").keep("pieces", token_pieces(docs, tokenizer, capacity))
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "local")
-    return pack_pieces(narrow, capacity).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity).select(*PACKED, "ids")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of the whole corpus into sequences of at most 2,048."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_path())
+    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_path()).select(*PACKED)

@@ -96,6 +96,9 @@ def test_tokens_packing_and_files_round_trip(docs):
     assert sorted((str(r.doc_id), r.piece, r.ids_crc32) for r in packed) == sorted(
         (str(r.doc_id), k, crc((ids[r.doc_id, r.text] + [0])[at:at + 2048])) for r in docs.collect()
         for k, at in enumerate(range(0, len(ids[r.doc_id, r.text]) + 1, 2048)))
+    assert sorted((str(r.doc_id), r.piece, bytes(r.ids)) for r in packed) == sorted(
+        (str(r.doc_id), k, np.array((ids[r.doc_id, r.text] + [0])[at:at + 2048], "<u4").tobytes()) for r in docs.collect()
+        for k, at in enumerate(range(0, len(ids[r.doc_id, r.text]) + 1, 2048)))
     ends = {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
