@@ -74,10 +74,12 @@ def circuit_lap_records(results: DataFrame, races: DataFrame, circuits: DataFram
     venues = races.where("circuitId is not null").select("season", "round", F.col("circuitId").alias("circuit_id")).distinct()
     names = (title_case(circuits.select(F.col("circuitId").alias("circuit_id"), F.col("circuitName").alias("circuit_name")), ("circuit_name",))
              .groupBy("circuit_id").agg(F.min("circuit_name").alias("circuit_name")))
-    best = laps.join(venues, ["season", "round"]).groupBy("circuit_id", "season", "driver_id").agg(F.max("most_laps").alias("most_laps"))
-    tops = best.groupBy("circuit_id", "season").agg(F.max("most_laps").alias("most_laps"))
-    records = tops.groupBy("circuit_id").agg(F.max("most_laps").alias("record_laps"))
-    return (best.join(tops, ["circuit_id", "season", "most_laps"]).join(records, "circuit_id").join(names, "circuit_id", "left")
+    # A calendar takes far more memory than its file tells, so it is not broadcast.
+    best = (laps.join(venues.hint("merge"), ["season", "round"]).groupBy("circuit_id", "season", "driver_id")
+            .agg(F.max("most_laps").alias("most_laps")))
+    tops = (best.withColumn("top", F.max("most_laps").over(Window.partitionBy("circuit_id", "season"))).where("most_laps = top")
+            .withColumn("record_laps", F.max("most_laps").over(Window.partitionBy("circuit_id"))))
+    return (tops.join(names, "circuit_id", "left")
             .select("circuit_id", "circuit_name", "season", "driver_id", "most_laps", "record_laps"))
 
 

@@ -76,3 +76,8 @@ def test_busy_key_is_spread_over_tasks(spark):
     counts = {name: (n, tasks) for name, n, tasks in found}
     assert counts["Busy Racing"][0] == 3990 and counts["Busy Racing"][1] > 4
     assert counts["One Racing"][0] == 1 and counts[None][0] == 9
+
+
+def test_lap_records_do_not_broadcast_the_calendar(spark, small):
+    plan = _plan(jobs.circuit_lap_records(spark, small))
+    assert re.search(r"SortMergeJoin[^\n]*\n(?:[^\n]+\n)*Left keys \[2\]: \[season", plan)
