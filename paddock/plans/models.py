@@ -140,8 +140,12 @@ def career_profiles(fact: DataFrame) -> DataFrame:
 
 
 def driver_clusters(fact: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """Group drivers by career profile with k-means on standardised rates."""
-    profiles = career_profiles(fact)
+    """Group drivers by career profile with k-means on standardised rates.
+
+    The profiles are kept once, so that fitting passes don't rebuild them from the fact.
+    """
+    checkpoint_dir(fact.sparkSession)
+    profiles = career_profiles(fact).checkpoint()
     assembler = VectorAssembler(inputCols=list(PROFILE), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)

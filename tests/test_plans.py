@@ -81,3 +81,7 @@ def test_busy_key_is_spread_over_tasks(spark):
 def test_lap_records_do_not_broadcast_the_calendar(spark, small):
     plan = _plan(jobs.circuit_lap_records(spark, small))
     assert re.search(r"SortMergeJoin[^\n]*\n(?:[^\n]+\n)*Left keys \[2\]: \[season", plan)
+
+
+def test_driver_profiles_are_built_once(spark, small):
+    assert "Scan parquet" not in _plan(jobs.driver_clusters(spark, small))
