@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from paddock.datasets import Dataset
 from paddock.plans.refresh import store_table
+from paddock.session import pack_small_files
 from paddock.sources.readers import add_lineage, landing_path, read_json, relative_to
 from paddock.sources.store import TableStore
 
@@ -19,6 +20,7 @@ def checked_lines(spark: SparkSession, landing_root: str, dataset: Dataset) -> D
 
     A line is broken if it isn't a JSON object or a declared field holds a value of another type.
     """
+    pack_small_files(spark)
     parser = T.StructType([*dataset.struct.fields, T.StructField(BROKEN, T.StringType())])
     parsed = F.from_json("value", parser, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN})
     return (spark.read.text(landing_path(landing_root, dataset))

@@ -6,7 +6,7 @@ from paddock.datasets import RESULTS
 from paddock.plans.identities import driver_identities
 from paddock.plans.intake import load_sound_files
 from paddock.plans.profile import column_profile
-from paddock.sources.readers import ingest
+from paddock.sources.readers import ingest, read_json
 from paddock.sources.store import TableStore
 from tests.files import session_record, write_json_lines, write_lines
 
@@ -46,3 +46,11 @@ def test_ids_of_one_person_are_linked_through_spellings(spark):
             (None, ("Jose", "Oneil"), "1980-01-01")]
     got = {tuple(r) for r in driver_identities(spark.createDataFrame(rows, DRIVER)).collect()}
     assert got == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), *((x, x, 1) for x in "defghij")}
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, workdir):
+    for i in range(300):
+        write_json_lines(f"{workdir}/results/{i}.json", [session_record(rnd=i)])
+    rows = read_json(spark, f"{workdir}/results", RESULTS.schema)
+    assert rows.rdd.getNumPartitions() <= 5
+    assert rows.select("round").distinct().count() == 300
