@@ -81,6 +81,18 @@ def test_pagerank_matches_power_iteration_with_ties_and_dangling_nodes(spark):
         assert abs(got[node] - score) / score < 1e-5
 
 
+def test_pagerank_settles_in_few_rounds_where_ranks_swing_to_and_fro(spark, monkeypatch):
+    races = [[("a", 1), ("b", 2)], [("b", 1), ("a", 2)], [("a", 1), ("c", 2)]]
+    df = spark.createDataFrame([(i, n, p) for i, race in enumerate(races) for n, p in race],
+                               "race int, node string, position int")
+    rounds, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self: rounds.append(1) or checkpoint(self))
+    got = {r.node: r.score for r in finishing_order_pagerank(df).collect()}
+    assert len(rounds) < 20
+    for node, score in _pagerank_reference(races).items():
+        assert abs(got[node] - score) / score < 1e-5
+
+
 def test_global_rank_shares_ranks_on_ties_across_ranges(spark):
     values = [5, 3, 5, 1, 3, 3, 9, 0, 5, 7] * 7
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
