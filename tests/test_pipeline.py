@@ -30,6 +30,18 @@ def _counts(df):
     return {(r.layer, r.table_name): r.row_count for r in df.collect()}
 
 
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_refreshes_leave_no_shuffle_files_behind(spark, workdir):
+    root, store = landing_area(os.path.join(workdir, "landing")), TableStore(spark, os.path.join(workdir, "tables"), prefix="swept")
+    before = _shuffle_files(spark)
+    refresh.full_refresh(spark, root, store)
+    assert _shuffle_files(spark) <= before
+
+
 def test_full_refresh_counts_and_rerun(spark, workdir):
     root = landing_area(os.path.join(workdir, "landing"))
     store = _store(spark, workdir, "fr")
