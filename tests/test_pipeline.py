@@ -39,6 +39,7 @@ def test_refreshes_leave_no_shuffle_files_behind(spark, workdir):
     root, store = landing_area(os.path.join(workdir, "landing")), TableStore(spark, os.path.join(workdir, "tables"), prefix="swept")
     before = _shuffle_files(spark)
     refresh.full_refresh(spark, root, store)
+    refresh.checked_gold_refresh(store)
     assert _shuffle_files(spark) <= before
 
 
