@@ -6,13 +6,17 @@ moment its current row is the one that a latest-version merge picks from the row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.datasets import SESSION_KEY
 from paddock.functions.columns import title_case
 from paddock.operators.cleaning import keep_first
-from paddock.plans.merge import MERGE_CORRECTED_RESULTS_SQL, TIE_BREAKS, TIE_COLUMNS, latest_order, seasons_in, tie_order
+from paddock.plans.merge import (
+    LATEST_COLUMNS, MERGE_CORRECTED_RESULTS_SQL, TIE_BREAKS, TIE_COLUMNS, latest_order, seasons_in, tie_order,
+)
 from paddock.plans.sqltext import nulls_last, title_case_sql
 from paddock.sources.store import TableStore
 
@@ -24,9 +28,14 @@ HISTORY_COLUMNS = ("race_date", "race_name", "round", "season", "constructor_id"
 HISTORY = ("silver", "entry_history")
 
 
-def states(versions: DataFrame) -> DataFrame:
-    """The current row of each entry at each time something of it landed (``valid_from``)."""
-    current = keep_first(versions, (*SESSION_KEY, "landed_at"), tie_order())
+def by_season_and_driver(versions: DataFrame) -> DataFrame:
+    """All versions of an entry in one task and those of a season in few, so that neither periods nor files need another shuffle."""
+    return versions.repartitionByRange("season", "driver_id")
+
+
+def states(versions: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
+    """The current row of each entry at each time something of it landed (``valid_from``): the first by ``order``, then by the usual ties."""
+    current = keep_first(versions, (*SESSION_KEY, "landed_at"), [*order, *tie_order()])
     return title_case(current, ("race_name",)).select(*SESSION_KEY, *VALUES, F.col("landed_at").alias("valid_from"))
 
 
@@ -41,7 +50,7 @@ def periods(states: DataFrame) -> DataFrame:
 
 def store_history(store: TableStore, versions: DataFrame) -> None:
     """Start a history from a first delivery, stored by season."""
-    store.overwrite(periods(states(versions)), *HISTORY, partition_by="season")
+    store.overwrite(periods(states(by_season_and_driver(versions))), *HISTORY, partition_by="season", gathered=True)
 
 
 def extend_history(store: TableStore, versions: DataFrame) -> list[int]:
@@ -51,9 +60,10 @@ def extend_history(store: TableStore, versions: DataFrame) -> list[int]:
     """
     touched = seasons_in(versions)
     if touched:
-        stored = store.table(*HISTORY).where(F.col("season").isin(touched)).select(*SESSION_KEY, *VALUES, "valid_from")
-        both = stored.unionByName(states(versions)).dropDuplicates([*SESSION_KEY, "valid_from"])
-        store.replace_partitions(periods(both), *HISTORY, "season", touched)
+        stored = store.table(*HISTORY).where(F.col("season").isin(touched)).select(
+            *SESSION_KEY, *VALUES, F.col("valid_from").alias("landed_at"), F.lit(None).cast("string").alias("source_file"), F.lit(False).alias("new"))
+        both = by_season_and_driver(stored.unionByName(versions.select(*LATEST_COLUMNS, F.lit(True).alias("new"))))
+        store.replace_partitions(periods(states(both, [F.col("new")])), *HISTORY, "season", touched, gathered=True)
     return touched
 
 
