@@ -123,6 +123,7 @@ def form_known_before_race(versions: DataFrame) -> DataFrame:
     A result corrected later counts as it stood then. Entries without a race date have no record (NULL).
     """
     day = F.unix_date("race_date").cast("long") * 86_400_000_000
+    versions = versions.repartition("driver_id")  # one shuffle for all that is asked of entries and of drivers
     entries = keep_first(versions, SESSION_KEY, latest_order()).select(*SESSION_KEY, day.alias("at"))
     changes, dated = record_changes(versions), entries.where("at is not null")
     for who, prefix in (("driver_id", "driver"), ("constructor_id", "constructor")):
